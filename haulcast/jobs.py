@@ -18,11 +18,15 @@ from haulcast.functions.dates import date_label, target_day
 from haulcast.functions.status import backlog_status
 from haulcast.functions.values import number_label, to_tonnes
 from haulcast.operators import features as feat
+from haulcast.operators import forecaster as fc
+from haulcast.operators import models as ml
+from haulcast.operators import runs
 from haulcast.operators import reports as rep
 from haulcast.operators import timeline as tl
 from haulcast.plans import haulage as hp
 from haulcast.schema import DEFAULT_AS_OF, KEYS
 from haulcast.session import work_dir
+from haulcast.sources.bundle import load_bundle
 from haulcast.sources.tables import read_daily_log, read_entry_submissions, read_model_runs, read_plans, table_path
 
 
@@ -340,3 +344,147 @@ def number_label_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
         number_label(to_tonnes("total_production_kg", 1_000_000.0), 2).alias("total_label"),
         number_label("capacity_kg", 0, grouped=True).alias("capacity_label"),
     )
+
+
+# --------------------------------------------------------------------------- retrain registry
+
+
+def pick_best_job(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.pick_best(model_runs(spark, folder))
+
+
+def model_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.model_leaderboard(model_runs(spark, folder))
+
+
+# --------------------------------------------------------------------------- models
+
+
+def standardize_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ml.standardize(training_rows_job(spark, folder))
+
+
+def time_folds_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ml.time_folds(training_rows_job(spark, folder))
+
+
+def r2_by_group_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, R-squared of the seven-row trailing mean as a naive forecast of production."""
+    rows = training_rows_job(spark, folder)
+    return ml.r2_by_group(rows, KEYS, prediction="production_roll7").select(*KEYS, "n", "r2")
+
+
+def fit_ridge_job(spark: SparkSession, folder: str, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS) -> DataFrame:
+    """Ridge coefficients on the z-score scale and the intercept, fitted on all pooled training rows."""
+    rows = training_rows_job(spark, folder).persist()
+    terms = ml.ridge_terms(ml.fit("ridge", rows, settings), rows, settings.features)
+    rows.unpersist()
+    return spark.createDataFrame(terms, "term string, coefficient double")
+
+
+def _in_sample(spark: SparkSession, folder: str, name: str, settings: ml.ModelSettings) -> DataFrame:
+    rows = training_rows_job(spark, folder).persist()
+    model = ml.fit(name, rows, settings)
+    return ml.predict(model, rows).select(*KEYS, "day", "prediction")
+
+
+def fit_forest_job(spark: SparkSession, folder: str, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS) -> DataFrame:
+    """In-sample predictions of the random forest fitted on all pooled training rows."""
+    return _in_sample(spark, folder, "forest", settings)
+
+
+def fit_boosted_job(spark: SparkSession, folder: str, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS) -> DataFrame:
+    """In-sample predictions of the boosted trees fitted on all pooled training rows."""
+    return _in_sample(spark, folder, "boosted", settings)
+
+
+def cross_validate_job(
+    spark: SparkSession, folder: str, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS, parallelism: int = 4
+) -> DataFrame:
+    scores = ml.cross_validate(training_rows_job(spark, folder), settings=settings, parallelism=parallelism)
+    return ml.cross_validation_table(spark, scores)
+
+
+_BUNDLE_ROOTS: dict[tuple[str, str, bool], str] = {}
+
+
+def retrain_forecaster_job(
+    spark: SparkSession,
+    folder: str,
+    corrected: bool = False,
+    bundle_root: str | None = None,
+    settings: ml.ModelSettings = ml.DEFAULT_SETTINGS,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Retrain on the folder's tables and save a bundle under ``bundle_root`` (a new folder by default)."""
+    root = bundle_root or work_dir(spark, "bundles")
+    rows = training_rows_job(spark, folder, corrected)
+    result, path = fc.retrain(spark, rows, root, corrected, settings, parallelism=parallelism)
+    if path is not None:
+        _BUNDLE_ROOTS[(spark.sparkContext.applicationId, folder, corrected)] = root
+    return result
+
+
+def bundle_root_for(spark: SparkSession, folder: str, corrected: bool) -> str:
+    """A bundle folder trained on ``folder`` in this application, training one when there is none yet."""
+    key = (spark.sparkContext.applicationId, folder, corrected)
+    if key not in _BUNDLE_ROOTS:
+        retrain_forecaster_job(spark, folder, corrected)
+    return _BUNDLE_ROOTS.get(key) or work_dir(spark, "no-bundle")
+
+
+def forecast_next_day_job(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    corrected: bool = False,
+    bundle_root: str | None = None,
+) -> DataFrame:
+    """Per site, the saved winner's forecast for the day after ``as_of``."""
+    root = bundle_root or bundle_root_for(spark, folder, corrected)
+    bundle = load_bundle(spark, root, corrected)
+    return fc.forecast(bundle, next_day_features_job(spark, folder, as_of, corrected), corrected)
+
+
+def _haulage(
+    spark: SparkSession, folder: str, as_of: dt.datetime, corrected: bool, bundle_root: str | None, out: str | None
+) -> DataFrame:
+    forecasts = forecast_next_day_job(spark, folder, as_of, corrected, bundle_root)
+    plan = hp.haulage_plan(forecasts, hp.trip_capacity(clean_log(spark, folder)), resolved_plan(spark, folder, as_of))
+    return _write(plan, spark, "haulage_plan_corrected" if corrected else "haulage_plan", out)
+
+
+def haulage_plan_job(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    bundle_root: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """The next-day haulage plan of every site, written and read back."""
+    return _haulage(spark, folder, as_of, False, bundle_root, out)
+
+
+def haulage_plan_corrected_job(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    bundle_root: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """The haulage plan from leakage-free features and a bundle trained in corrected mode."""
+    return _haulage(spark, folder, as_of, True, bundle_root, out)
+
+
+def bundle_round_trip_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Score every site with a freshly saved bundle and with the same bundle loaded in a new session."""
+    root = bundle_root_for(spark, folder, False)
+    saved = load_bundle(spark, root, False)
+    other = spark.newSession()
+    loaded = load_bundle(other, root, False)
+    if saved is not None and loaded is not None and saved.metadata() != loaded.metadata():
+        raise AssertionError("loaded bundle metadata differs from the saved one")
+    rows = next_day_features_job(spark, folder, as_of)
+    a = fc.forecast(saved, rows).select(*KEYS, F.col("forecast_kg").alias("forecast_saved"))
+    b = fc.forecast(loaded, rows).select(*KEYS, F.col("forecast_kg").alias("forecast_loaded"))
+    return a.join(b, KEYS, "full")
