@@ -27,6 +27,8 @@ from haulcast.plans import haulage as hp
 from haulcast.schema import DEFAULT_AS_OF, KEYS
 from haulcast.session import work_dir
 from haulcast.sources.bundle import load_bundle
+from haulcast.sources.entry_files import read_entries_snapshot, read_entry_files, write_entries
+from haulcast.streaming.entries import BatchOutcome, EntryStore, stream_entries
 from haulcast.sources.tables import read_daily_log, read_entry_submissions, read_model_runs, read_plans, table_path
 
 
@@ -488,3 +490,118 @@ def bundle_round_trip_job(spark: SparkSession, folder: str, as_of: dt.datetime =
     a = fc.forecast(saved, rows).select(*KEYS, F.col("forecast_kg").alias("forecast_saved"))
     b = fc.forecast(loaded, rows).select(*KEYS, F.col("forecast_kg").alias("forecast_loaded"))
     return a.join(b, KEYS, "full")
+
+
+# --------------------------------------------------------------------------- streaming
+
+
+def _stream_folder(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, name)
+    return f"{base}/store", f"{base}/checkpoint"
+
+
+def _run_stream(spark: SparkSession, folder: str, store_root: str, checkpoint: str, after_batch=None) -> EntryStore:
+    query = stream_entries(spark, table_path(folder, "entries"), store_root, checkpoint, after_batch=after_batch)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return EntryStore(spark, store_root)
+
+
+def stream_entries_job(
+    spark: SparkSession, folder: str, store_root: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Stream every submission into a fresh entry store and return the final current-entry table."""
+    default_store, default_checkpoint = _stream_folder(spark, "stream_entries")
+    store = _run_stream(spark, folder, store_root or default_store, checkpoint or default_checkpoint)
+    return store.current()
+
+
+def _retrain_from_store(spark: SparkSession, folder: str, bundle_root: str, corrected: bool = False):
+    def after_batch(outcome: BatchOutcome, store: EntryStore) -> bool:
+        if not outcome.has_trigger:
+            return False
+        t = tl.build_timeline(clean_log(spark, folder), store.current(), corrected)
+        _, path = fc.retrain(spark, feat.training_rows(feat.feature_table(t, corrected)), bundle_root, corrected)
+        return path is not None
+
+    return after_batch
+
+
+def retrain_on_actuals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream submissions, retraining once for every batch holding a valid positive actual; return the triggers."""
+    store_root, checkpoint = _stream_folder(spark, "retrain_on_actuals")
+    retrain_step = _retrain_from_store(spark, folder, f"{store_root}/bundles")
+    _run_stream(spark, folder, store_root, checkpoint, after_batch=lambda o, s: retrain_step(o, s))
+    return EntryStore(spark, store_root).triggers()
+
+
+def refresh_reports(
+    spark: SparkSession,
+    folder: str,
+    store: EntryStore,
+    batch_id: int,
+    sites_to_refresh: DataFrame | None,
+    bundle_root: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+) -> None:
+    """Write the batch's summary and plan tables.
+
+    Rows of ``sites_to_refresh`` (every site when ``None``) are recomputed from
+    the stored entries; other sites keep their rows from the previous batch,
+    which stay correct because only a touched site's timeline changed.
+    """
+    target = target_day(as_of)
+    clean = clean_log(spark, folder)
+    t = tl.build_timeline(clean, store.current())
+    if sites_to_refresh is not None:
+        t = t.join(sites_to_refresh, KEYS, "left_semi")
+    plan_sites = sites(spark, folder)
+    if sites_to_refresh is not None:
+        plan_sites = plan_sites.join(sites_to_refresh, KEYS, "left_semi")
+    resolved = hp.resolve_plan(plan_sites, hp.default_plan(clean), plans(spark, folder), target)
+    forecasts = fc.forecast(load_bundle(spark, bundle_root, False), feat.next_day_features(resolved, t, target))
+    fresh_tables = {
+        "summary": rep.period_summary(rep.recent_period(t, as_of)),
+        "plan": hp.haulage_plan(forecasts, hp.trip_capacity(clean), resolved),
+    }
+    for kind, fresh in fresh_tables.items():
+        earlier = store.batches(kind, before=batch_id)
+        if earlier and sites_to_refresh is not None:
+            kept = spark.read.parquet(earlier[-1]).join(sites_to_refresh, KEYS, "left_anti")
+            fresh = kept.unionByName(fresh)
+        fresh.write.mode("overwrite").parquet(store.path(kind, batch_id))
+
+
+def refresh_outputs_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Stream submissions; after each batch retrain when it holds actuals, then refresh summary and plan.
+
+    Only the batch's sites are recomputed, or every site after a retrain.  Returns the final stored summary.
+    """
+    store_root, checkpoint = _stream_folder(spark, "refresh_outputs")
+    bundle_root = f"{store_root}/bundles"
+    retrain_step = _retrain_from_store(spark, folder, bundle_root)
+
+    def after_batch(outcome: BatchOutcome, store: EntryStore) -> None:
+        retrained = retrain_step(outcome, store)
+        refresh_reports(spark, folder, store, outcome.batch_id, None if retrained else outcome.touched_sites, bundle_root, as_of)
+
+    _run_stream(spark, folder, store_root, checkpoint, after_batch=after_batch)
+    store = EntryStore(spark, store_root)
+    done = store.batches("summary")
+    return spark.read.parquet(done[-1])
+
+
+# --------------------------------------------------------------------------- stored entry files
+
+
+def write_entries_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the current entries as a JSON snapshot and read the newest complete snapshot back."""
+    root = root or work_dir(spark, "entry_snapshots")
+    write_entries(current_entries(spark, folder), root)
+    return read_entries_snapshot(spark, root)
+
+
+def read_entries_job(spark: SparkSession, entry_folder: str) -> DataFrame:
+    """Rows of a folder of per-site JSON-array entry files."""
+    return read_entry_files(spark, entry_folder)
