@@ -219,26 +219,8 @@ def resolve_plan_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
 
 
 def attach_latest_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    target = target_day(as_of)
-    last = timeline(spark, folder).groupBy(*KEYS).agg(F.max("day").alias("last_day"))
-    before = (
-        timeline(spark, folder, corrected=True)
-        .filter(F.col("day") < F.lit(target))
-        .groupBy(*KEYS)
-        .agg(F.max("day").alias("last_day_before"))
-    )
-    return (
-        resolved_plan(spark, folder, as_of)
-        .select(*KEYS, "target_day")
-        .join(last, KEYS, "left")
-        .join(before, KEYS, "left")
-        .select(
-            *KEYS,
-            "target_day",
-            "last_day",
-            "last_day_before",
-            F.datediff("target_day", "last_day_before").cast("int").alias("days_back"),
-        )
+    return feat.attach_latest(
+        resolved_plan(spark, folder, as_of), timeline(spark, folder), timeline(spark, folder, corrected=True), target_day(as_of)
     )
 
 
@@ -335,6 +317,11 @@ def to_tonnes_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT
     return rep.timeline_in_tonnes(timeline(spark, folder), as_of)
 
 
+def entry_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The current entries as a readable report, newest first per site."""
+    return rep.entry_report(current_entries(spark, folder))
+
+
 def number_label_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     summary = rep.period_summary(_period(spark, folder, as_of))
     capacity = hp.trip_capacity(clean_log(spark, folder))
@@ -385,7 +372,8 @@ def fit_ridge_job(spark: SparkSession, folder: str, settings: ml.ModelSettings =
 
 
 def _in_sample(spark: SparkSession, folder: str, name: str, settings: ml.ModelSettings) -> DataFrame:
-    rows = training_rows_job(spark, folder).persist()
+    rows = training_rows_job(spark, folder)
+    rows = rows.repartition(ml.training_partitions(rows.count())).persist()
     model = ml.fit(name, rows, settings)
     return ml.predict(model, rows).select(*KEYS, "day", "prediction")
 
@@ -401,7 +389,7 @@ def fit_boosted_job(spark: SparkSession, folder: str, settings: ml.ModelSettings
 
 
 def cross_validate_job(
-    spark: SparkSession, folder: str, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS, parallelism: int = 4
+    spark: SparkSession, folder: str, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS, parallelism: int = 8
 ) -> DataFrame:
     scores = ml.cross_validate(training_rows_job(spark, folder), settings=settings, parallelism=parallelism)
     return ml.cross_validation_table(spark, scores)
@@ -416,7 +404,7 @@ def retrain_forecaster_job(
     corrected: bool = False,
     bundle_root: str | None = None,
     settings: ml.ModelSettings = ml.DEFAULT_SETTINGS,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Retrain on the folder's tables and save a bundle under ``bundle_root`` (a new folder by default)."""
     root = bundle_root or work_dir(spark, "bundles")
@@ -501,7 +489,7 @@ def _stream_folder(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _run_stream(spark: SparkSession, folder: str, store_root: str, checkpoint: str, after_batch=None) -> EntryStore:
-    query = stream_entries(spark, table_path(folder, "entries"), store_root, checkpoint, after_batch=after_batch)
+    query = stream_entries(spark, folder, store_root, checkpoint, after_batch=after_batch, file_filter="entries.parquet")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -184,3 +184,30 @@ def next_day_features(
         *calendar_columns(tday),
         "log_production",
     )
+
+
+def attach_latest(
+    plan: DataFrame, timeline: DataFrame, corrected_timeline: DataFrame, target: dt.date, keys: list[str] = KEYS
+) -> DataFrame:
+    """Pair each planned site with its latest timeline day, and its latest corrected day before ``target``.
+
+    The first is what the reference scoring row uses whatever its date; the
+    second is the as-of pairing the corrected mode uses.  ``days_back`` is the
+    gap in days between the target and that earlier day.
+    """
+    last = timeline.groupBy(*keys).agg(F.max("day").alias("last_day"))
+    before = (
+        corrected_timeline.filter(F.col("day") < F.lit(target)).groupBy(*keys).agg(F.max("day").alias("last_day_before"))
+    )
+    return (
+        plan.select(*keys, "target_day")
+        .join(last, keys, "left")
+        .join(before, keys, "left")
+        .select(
+            *keys,
+            "target_day",
+            "last_day",
+            "last_day_before",
+            F.datediff("target_day", "last_day_before").cast("int").alias("days_back"),
+        )
+    )

@@ -215,24 +215,38 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- selection
 
 
-def cross_validate(
+def training_partitions(n_rows: int, rows_per_partition: int = 200_000) -> int:
+    """Partitions for a persisted training set: enough to keep each well under executor memory.
+
+    Tree learners run several small jobs per round, so a small set gains from
+    few partitions and many concurrent fits; a large one spreads over the cluster.
+    """
+    return max(1, -(-n_rows // rows_per_partition))
+
+
+def fit_all(
     rows: DataFrame,
     models: list[str] = MODEL_NAMES,
     settings: ModelSettings = DEFAULT_SETTINGS,
     n_folds: int = N_FOLDS,
-    parallelism: int = 4,
-) -> list[tuple[str, int, float]]:
-    """``(model, fold, r2)`` for every family and time-ordered fold.
-
-    The indexed rows are persisted once and every fit reads them.
+    parallelism: int = 8,
+    refit: bool = True,
+) -> tuple[list[tuple[str, int, float]], dict[str, PipelineModel]]:
+    """Cross-validate every family on the time-ordered folds and, with ``refit``, fit each on all rows.
+
+    Returns ``(model, fold, r2)`` per family and fold, and the refit models.
+    All fits are independent, so they run together from one thread pool, the
+    slow boosted fits first; the indexed rows are checkpointed once for all of them.
     """
-    indexed, n = with_day_index(rows)
-    indexed = indexed.persist()
-    bounds = fold_bounds(n, n_folds)
+    indexed, n_days = with_day_index(rows)
+    n_rows = indexed.count()
+    # Written to the shared checkpoint folder: the many fits below then read a
+    # short lineage, and a lost executor costs a re-read, not a rebuild of the features.
+    indexed = indexed.repartition(training_partitions(n_rows)).checkpoint(eager=True).persist()
+    bounds = fold_bounds(n_days, n_folds)
     idx = F.col("day_index")
 
-    def score(task: tuple[str, int]) -> tuple[str, int, float]:
-        name, i = task
+    def score(name: str, i: int) -> tuple[str, int, float]:
         start, end = bounds[i]
         train = indexed.filter(idx < start)
         test = indexed.filter((idx >= start) & (idx < end))
@@ -240,12 +254,28 @@ def cross_validate(
         r = r2_by_group(predict(model, test), []).first()
         return name, i, (float(r["r2"]) if r is not None and r["r2"] is not None else math.nan)
 
-    tasks = [(m, i) for m in models for i in range(n_folds)]
+    slow_first = sorted(models, key=lambda m: {"boosted": 0, "forest": 1}.get(m, 2))
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(score, tasks))
+            refits = {m: pool.submit(fit, m, indexed, settings) for m in slow_first} if refit else {}
+            folds = [pool.submit(score, m, i) for m in slow_first for i in range(n_folds)]
+            fold_scores = [f.result() for f in folds]
+            fitted = {m: refits[m].result() for m in models} if refit else {}
     finally:
         indexed.unpersist()
+    order = {m: k for k, m in enumerate(models)}
+    return sorted(fold_scores, key=lambda s: (order[s[0]], s[1])), fitted
+
+
+def cross_validate(
+    rows: DataFrame,
+    models: list[str] = MODEL_NAMES,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    n_folds: int = N_FOLDS,
+    parallelism: int = 8,
+) -> list[tuple[str, int, float]]:
+    """``(model, fold, r2)`` for every family and time-ordered fold."""
+    return fit_all(rows, models, settings, n_folds, parallelism, refit=False)[0]
 
 
 def mean_scores(fold_scores: list[tuple[str, int, float]]) -> dict[str, float]:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulcast.functions.dates import first_recent_day
+from haulcast.functions.dates import date_label, first_recent_day
 from haulcast.functions.values import to_tonnes
 from haulcast.schema import CRITICAL_KG, KEYS, RECENT_DAYS, RECENT_ROWS, WARN_KG
 
@@ -154,3 +154,32 @@ def timeline_in_tonnes(
         to_tonnes("backlog_kg").alias("backlog_t"),
         to_tonnes(total, 1_000_000.0).alias("total_kt"),
     )
+
+
+def header_label(name: str) -> str:
+    """A column name as a report header: '_' read as a space, each word capitalised."""
+    return name.replace("_", " ").title()
+
+
+ENTRY_REPORT_COLUMNS = ["site_id", "position", "day", "rain_mm", "harvesters", "trips", "relay_pct", "weigh_hour", "production_kg", "backlog_kg"]
+
+
+def entry_report(current: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """The current entries as a report table: newest first per site, days as '05 Mar 2026', readable headers.
+
+    ``position`` 1 is the entry first submitted most recently; a replaced entry keeps its place.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col("first_seq").desc())
+    shaped = current.select(
+        *keys,
+        F.row_number().over(w).cast("int").alias("position"),
+        date_label(F.col("day"), "day").alias("day"),
+        "rain_mm",
+        "harvesters",
+        "trips",
+        "relay_pct",
+        "weigh_hour",
+        "production_kg",
+        "backlog_kg",
+    )
+    return shaped.select(*[F.col(c).alias(header_label(c)) for c in ENTRY_REPORT_COLUMNS])

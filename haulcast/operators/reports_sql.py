@@ -6,7 +6,7 @@ midnight is at or after ``as_of`` minus 30 days.
 
 from __future__ import annotations
 
-from haulcast.operators.timeline_sql import TIMELINE_CTES
+from haulcast.operators.timeline_sql import CHECKED_CTE, TIMELINE_CTES
 from haulcast.plans.haulage_sql import CAPACITY_CTE
 
 _IN_WINDOW = "CAST(day AS TIMESTAMP) >= TIMESTAMP '2027-01-09 12:00:00' - INTERVAL 30 DAY"
@@ -83,3 +83,15 @@ SELECT s.site_id,
 FROM summary s LEFT JOIN capacity c USING (site_id)
 """
 )
+
+ENTRY_REPORT_SQL = (
+    "WITH "
+    + CHECKED_CTE
+    + """
+SELECT site_id AS "Site Id",
+       CAST(row_number() OVER (PARTITION BY site_id ORDER BY first_seq DESC) AS INTEGER) AS "Position",
+       strftime(day, '%d %b %Y') AS "Day", rain_mm AS "Rain Mm", harvesters AS "Harvesters", trips AS "Trips",
+       relay_pct AS "Relay Pct", weigh_hour AS "Weigh Hour", production_kg AS "Production Kg", backlog_kg AS "Backlog Kg"
+FROM current_entries
+"""
+)

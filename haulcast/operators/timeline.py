@@ -135,6 +135,15 @@ def quarantined(checked: DataFrame) -> DataFrame:
     return checked.filter(~F.col("valid"))
 
 
+def latest_values(seq: str = "seq") -> list:
+    """Aggregates keeping each value column of the row with the largest ``seq``.
+
+    One ``max_by`` per column keeps fixed-width buffers, so Spark uses a hash
+    aggregate and combines rows on the map side before the shuffle.
+    """
+    return [F.max_by(c, seq).alias(c) for c in ENTRY_VALUE_COLUMNS]
+
+
 def upsert_entries(checked: DataFrame) -> DataFrame:
     """The current entry per site and day: its latest valid submission, placed at its first.
 
@@ -143,12 +152,11 @@ def upsert_entries(checked: DataFrame) -> DataFrame:
     ``seq``; Spark combines both before the shuffle, so a busy site's many
     submissions shrink to one row per day on each task.
     """
-    latest = F.max(F.struct("seq", *ENTRY_VALUE_COLUMNS)).alias("_latest")
     return (
         checked.filter(F.col("valid"))
         .groupBy(*KEYS, "day")
-        .agg(latest, F.min("seq").alias("first_seq"))
-        .select(*KEYS, "day", "_latest.seq", "first_seq", *[F.col(f"_latest.{c}").alias(c) for c in ENTRY_VALUE_COLUMNS])
+        .agg(F.max("seq").alias("seq"), F.min("seq").alias("first_seq"), *latest_values())
+        .select(*CURRENT_ENTRY_COLUMNS)
     )
 
 
@@ -203,8 +211,10 @@ def build_timeline(
     on input order.  With ``corrected`` only entries with positive production
     take part and their hours get the after-midnight shift.
 
-    The stack is hash-partitioned on the site once: that one shuffle serves the
-    per-day reduction here and every per-site window applied afterwards.
+    The reduction is a min over a struct, which Spark combines on the map side
+    before shuffling on (site, day): repeated rows of one site and day, however
+    many, cost one row each per task.  Per-site windows applied afterwards
+    shuffle the reduced rows, which are bounded by the days in a site's span.
     """
     if corrected:
         current = current.filter(F.col("production_kg") > 0)
@@ -212,8 +222,7 @@ def build_timeline(
     values = LOG_VALUE_COLUMNS + ["weigh_hour_adj", "rain_flag"]
     first = F.min(F.struct("source_rank", *values)).alias("_row")
     return (
-        stacked.repartition(*KEYS)
-        .groupBy(*KEYS, "day")
+        stacked.groupBy(*KEYS, "day")
         .agg(first)
         .select(
             *KEYS,

@@ -59,6 +59,7 @@ CASES = [
     (jobs.backlog_tracker_job, reports_sql.BACKLOG_TRACKER_SQL),
     (jobs.to_tonnes_job, reports_sql.TO_TONNES_SQL),
     (jobs.number_label_job, reports_sql.NUMBER_LABEL_SQL),
+    (jobs.entry_report_job, reports_sql.ENTRY_REPORT_SQL),
     (jobs.pick_best_job, runs_sql.PICK_BEST_SQL),
     (jobs.model_leaderboard_job, runs_sql.MODEL_LEADERBOARD_SQL),
 ]
