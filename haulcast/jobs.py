@@ -25,7 +25,7 @@ from haulcast.operators import reports as rep
 from haulcast.operators import timeline as tl
 from haulcast.plans import haulage as hp
 from haulcast.schema import DEFAULT_AS_OF, KEYS
-from haulcast.session import work_dir
+from haulcast.session import is_dir, work_dir
 from haulcast.sources.bundle import load_bundle
 from haulcast.sources.entry_files import read_entries_snapshot, read_entry_files, write_entries
 from haulcast.streaming.entries import BatchOutcome, EntryStore, stream_entries
@@ -489,7 +489,11 @@ def _stream_folder(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _run_stream(spark: SparkSession, folder: str, store_root: str, checkpoint: str, after_batch=None) -> EntryStore:
-    query = stream_entries(spark, folder, store_root, checkpoint, after_batch=after_batch, file_filter="entries.parquet")
+    source = table_path(folder, "entries")
+    if is_dir(spark, source):
+        query = stream_entries(spark, source, store_root, checkpoint, after_batch=after_batch)
+    else:
+        query = stream_entries(spark, folder, store_root, checkpoint, after_batch=after_batch, file_filter="entries.parquet")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
