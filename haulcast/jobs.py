@@ -103,11 +103,20 @@ def parse_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return tl.parse_day(submissions(spark, folder).dropDuplicates(["seq"]))
 
 
-def validate_entries_job(spark: SparkSession, folder: str, quarantine_out: str | None = None) -> DataFrame:
-    """All distinct submissions checked; the invalid ones are also written to a quarantine table."""
+def validate_entries_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All distinct submissions checked, written once with the invalid ones in their own ``valid=false`` folder.
+
+    That folder is the quarantine table; the job returns the whole checked table.
+    """
+    path = out or work_dir(spark, "checked_entries")
     checked = tl.validate_entries(submissions(spark, folder))
-    _write(tl.quarantined(checked), spark, "quarantine", quarantine_out)
-    return checked
+    checked.write.partitionBy("valid").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
+
+
+def quarantine_path(checked_path: str) -> str:
+    """Folder of the quarantined submissions inside a table written by :func:`validate_entries_job`."""
+    return f"{checked_path.rstrip('/')}/valid=false"
 
 
 def upsert_entries_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -80,12 +80,21 @@ def standardize(rows: DataFrame, features: list[str] = FEATURES, keys: list[str]
 
 
 def day_index(rows: DataFrame) -> DataFrame:
-    """Distinct days of ``rows`` numbered 0..n-1 in order.
+    """Distinct days of ``rows`` numbered 0..n-1 in order, with ``n_days`` on every row.
 
     The table has one row per calendar day in the data's span, so it stays
     small however many sites there are; the global numbering runs over it alone.
     """
-    return rows.select("day").distinct().select("day", (F.row_number().over(Window.orderBy("day")) - 1).alias("day_index"))
+    everything = Window.partitionBy()
+    return (
+        rows.select("day")
+        .distinct()
+        .select(
+            "day",
+            (F.row_number().over(Window.orderBy("day")) - 1).alias("day_index"),
+            F.count("*").over(everything).alias("n_days"),
+        )
+    )
 
 
 def fold_bounds(n_days: int, n_folds: int = N_FOLDS) -> list[tuple[int, int]]:
@@ -101,26 +110,28 @@ def with_day_index(rows: DataFrame) -> tuple[DataFrame, int]:
     """
     days = day_index(rows).persist()
     n = days.count()
-    return rows.join(F.broadcast(days), "day"), n
+    return rows.join(F.broadcast(days.drop("n_days")), "day"), n
 
 
 def time_folds(rows: DataFrame, n_folds: int = N_FOLDS, keys: list[str] = KEYS) -> DataFrame:
-    """One row per training row and fold in which it trains or tests, with its ``role``."""
-    indexed, n = with_day_index(rows)
-    bounds = fold_bounds(n, n_folds)
-    starts = F.array(*[F.lit(s) for s, _ in bounds])
-    ends = F.array(*[F.lit(e) for _, e in bounds])
+    """One row per training row and fold in which it trains or tests, with its ``role``.
+
+    Fold ``i`` tests the ``t = n // (n_folds + 1)`` days from index
+    ``n - (n_folds - i) * t`` and trains on every earlier day; the bounds are
+    column expressions, so the whole assignment is one plan.
+    """
+    days = day_index(rows)
     i = F.col("fold")
-    idx = F.col("day_index")
+    idx, n = F.col("day_index"), F.col("n_days")
+    t = F.floor(n / (n_folds + 1))
+    start = n - (F.lit(n_folds) - i) * t
+    end = n - (F.lit(n_folds - 1) - i) * t
     return (
-        indexed.select(*keys, "day", "day_index", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))).alias("fold"))
-        .filter(idx < F.element_at(ends, i + 1))
-        .select(
-            *keys,
-            "day",
-            i.cast("int").alias("fold"),
-            F.when(idx < F.element_at(starts, i + 1), "train").otherwise("test").alias("role"),
-        )
+        rows.select(*keys, "day")
+        .join(F.broadcast(days), "day")
+        .select(*keys, "day", "day_index", "n_days", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))).alias("fold"))
+        .filter(idx < end)
+        .select(*keys, "day", i.cast("int").alias("fold"), F.when(idx < start, "train").otherwise("test").alias("role"))
     )
 
 

@@ -81,3 +81,19 @@ def test_training_rows_skip_first_seven(spark):
     t = _timeline(spark, series(1, D(2026, 1, 1), [float(i) for i in range(1, 11)], backlog_kg=1.0, trips=3, relay_pct=1.0, rain_mm=0.0, weigh_hour=12.0))
     rows = feat.training_rows(feat.feature_table(t)).orderBy("day").collect()
     assert [r.day for r in rows] == [D(2026, 1, d) for d in (8, 9, 10)]
+
+
+def test_corrected_features_ignore_same_day_and_later_actuals(spark):
+    """Changing a day's and later days' (positive) production leaves that day's corrected features unchanged."""
+    import random
+
+    rng = random.Random(11)
+    base = [float(rng.randint(1, 9) * 1000) for _ in range(20)]
+    changed = base[:12] + [float(rng.randint(1, 9) * 1000) for _ in range(8)]
+    derived = [c for c in feat.FEATURES if c.endswith(("_lag1", "_lag2", "_lag3", "_roll3", "_roll7")) or c == "log_production"]
+
+    def rows_up_to_day_12(productions):
+        t = _timeline(spark, series(1, D(2026, 1, 1), productions, backlog_kg=1.0), corrected=True)
+        return [tuple(r) for r in feat.feature_table(t, corrected=True).filter("day <= date'2026-01-13'").orderBy("day").select(*derived).collect()]
+
+    assert rows_up_to_day_12(base) == rows_up_to_day_12(changed)
