@@ -382,7 +382,7 @@ def fit_ridge_job(spark: SparkSession, folder: str, settings: ml.ModelSettings =
 
 def _in_sample(spark: SparkSession, folder: str, name: str, settings: ml.ModelSettings) -> DataFrame:
     rows = training_rows_job(spark, folder)
-    rows = rows.repartition(ml.training_partitions(rows.count())).persist()
+    rows = rows.repartition(ml.training_partitions(rows.count(), spark.sparkContext.defaultParallelism)).persist()
     model = ml.fit(name, rows, settings)
     return ml.predict(model, rows).select(*KEYS, "day", "prediction")
 
@@ -550,8 +550,11 @@ def refresh_reports(
 
     Rows of ``sites_to_refresh`` (every site when ``None``) are recomputed from
     the stored entries; other sites keep their rows from the previous batch,
-    which stay correct because only a touched site's timeline changed.
+    which stay correct because only a touched site's timeline changed.  The
+    first batch computes every site.
     """
+    if not store.batches("summary", before=batch_id) or not store.batches("plan", before=batch_id):
+        sites_to_refresh = None
     target = target_day(as_of)
     clean = clean_log(spark, folder)
     t = tl.build_timeline(clean, store.current())

@@ -226,13 +226,21 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- selection
 
 
-def training_partitions(n_rows: int, rows_per_partition: int = 200_000) -> int:
-    """Partitions for a persisted training set: enough to keep each well under executor memory.
-
-    Tree learners run several small jobs per round, so a small set gains from
-    few partitions and many concurrent fits; a large one spreads over the cluster.
+def training_partitions(
+    n_rows: int, parallelism: int, concurrent_fits: int = 1, rows_per_task: int = 10_000, rows_per_partition: int = 500_000
+) -> int:
+    """Partitions for a persisted training set read by ``concurrent_fits`` fits at once.
+
+    Tree learners run several small jobs per round, so tasks beyond the cores
+    only add scheduling: a small set is fastest in few partitions of at least
+    ``rows_per_task`` rows, and concurrent fits share the cores.  A large set
+    is cut into partitions of about ``rows_per_partition`` rows (some 100 MB of
+    feature vectors), so each fits comfortably in executor memory.
     """
-    return max(1, -(-n_rows // rows_per_partition))
+    cores_per_fit = max(1, parallelism // max(1, concurrent_fits))
+    by_work = min(-(-n_rows // rows_per_task), cores_per_fit)
+    by_size = -(-n_rows // rows_per_partition)
+    return max(1, by_work, by_size)
 
 
 def fit_all(
@@ -253,7 +261,8 @@ def fit_all(
     n_rows = indexed.count()
     # Written to the shared checkpoint folder: the many fits below then read a
     # short lineage, and a lost executor costs a re-read, not a rebuild of the features.
-    indexed = indexed.repartition(training_partitions(n_rows)).checkpoint(eager=True).persist()
+    parts = training_partitions(n_rows, indexed.sparkSession.sparkContext.defaultParallelism, parallelism)
+    indexed = indexed.repartition(parts).checkpoint(eager=True).persist()
     bounds = fold_bounds(n_days, n_folds)
     idx = F.col("day_index")
 

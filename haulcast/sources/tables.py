@@ -41,7 +41,8 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, what:
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = spark.read.schema(schema).option("header", True).csv(path)
+        # Read as text and cast by name, so a missing column is caught and extra ones pass through.
+        df = spark.read.option("header", True).csv(path)
     elif fmt == "json":
         df = spark.read.schema(schema).json(path)
     else:

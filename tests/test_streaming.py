@@ -93,3 +93,15 @@ def test_retrain_triggers_are_valid_positive_actuals(spark, scratch):
 
     folder = _folder_of_tables(spark, scratch)
     assert sorted(r.seq for r in jobs.retrain_on_actuals_job(spark, folder).collect()) == [3, 7]
+
+
+def test_refresh_covers_untouched_sites_from_the_first_batch(spark, scratch):
+    from haulcast import jobs
+    from tests.tables import D, log_rows, series
+
+    folder = _folder_of_tables(spark, scratch)
+    extra = os.path.join(scratch, "tables", "daily_log.parquet")
+    log_rows(spark, series(3, D(2026, 12, 20), [50.0, 60.0], backlog_kg=0.0)).write.mode("append").parquet(extra)
+    streamed = sorted(tuple(r) for r in jobs.refresh_outputs_job(spark, folder).collect())
+    batch = sorted(tuple(r) for r in jobs.period_summary_job(spark, folder).collect())
+    assert streamed == batch and {r[0] for r in streamed} == {1, 2, 3}
