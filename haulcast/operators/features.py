@@ -115,10 +115,29 @@ def latest_row(df: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     )
 
 
+# Rows the scoring row can look back on: L and the 7 before it (the longest trailing mean).
+SCORING_HISTORY_ROWS = 1 + max(ROLL_SIZES)
+
+
+def newest_rows(df: DataFrame, n: int, keys: list[str] = KEYS) -> DataFrame:
+    """Each site's ``n`` rows with the latest days.
+
+    A rank filter: Spark keeps a per-task top-n before the shuffle, so only
+    ``n`` rows per site and task move, however long the site's history is.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col("day").desc())
+    return df.withColumn("_newest", F.row_number().over(w)).filter(F.col("_newest") <= n).drop("_newest")
+
+
 def _scoring_state(timeline: DataFrame, corrected: bool, before: dt.date | None, keys: list[str]) -> DataFrame:
-    """Per site, what the scoring row copies from the last usable timeline row L."""
+    """Per site, what the scoring row copies from the last usable timeline row L.
+
+    Only L and the rows its lags and trailing means reach are needed, so the
+    features are computed on each site's newest rows alone.
+    """
     if corrected:
         rows = timeline.filter(F.col("day") < F.lit(before)) if before is not None else timeline
+        rows = newest_rows(rows, SCORING_HISTORY_ROWS, keys)
         w = _by_day(keys)
         state = rows.select(
             *keys,
@@ -132,7 +151,7 @@ def _scoring_state(timeline: DataFrame, corrected: bool, before: dt.date | None,
             F.log1p(F.col("production_kg")).alias("log_production"),
         )
     else:
-        feats = feature_table(timeline, corrected=False, keys=keys)
+        feats = feature_table(newest_rows(timeline, SCORING_HISTORY_ROWS, keys), corrected=False, keys=keys)
         state = feats.select(
             *keys,
             "day",
