@@ -227,7 +227,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def training_partitions(
-    n_rows: int, parallelism: int, concurrent_fits: int = 1, rows_per_task: int = 10_000, rows_per_partition: int = 500_000
+    n_rows: int, parallelism: int, concurrent_fits: int = 1, rows_per_task: int = 2_000, rows_per_partition: int = 500_000
 ) -> int:
     """Partitions for a persisted training set read by ``concurrent_fits`` fits at once.
 

@@ -118,3 +118,22 @@ def test_bundle_round_trip_and_mode_check(spark, scratch):
         forecast(saved, scoring, corrected=False)
     assert load_bundle(spark, scratch + "/nothing-here") is None
     assert load_bundle(spark, scratch + "/bundles", corrected=False) is None
+
+
+def test_ridge_cross_validation_matches_numpy(spark):
+    rows = _rows(spark, n=84, sites=3)
+    got = {(m, i): r for m, i, r in ml.cross_validate(rows, models=["ridge"])}
+    pdf = rows.toPandas().sort_values(["day", "site_id"])
+    days = sorted(pdf["day"].unique())
+    index = {d: i for i, d in enumerate(days)}
+    idx = pdf["day"].map(index).to_numpy()
+    X, y = pdf[FEATURES].to_numpy(float), pdf["production_kg"].to_numpy(float)
+    for i, (start, end) in enumerate(ml.fold_bounds(len(days))):
+        tr, te = idx < start, (idx >= start) & (idx < end)
+        mean, std = X[tr].mean(0), X[tr].std(0)
+        safe = np.where(std > 0, std, 1)
+        Z = np.where(std > 0, (X[tr] - mean) / safe, 0.0)
+        beta = np.linalg.solve(Z.T @ Z + 10 * np.eye(len(FEATURES)), Z.T @ (y[tr] - y[tr].mean()))
+        pred = y[tr].mean() + np.where(std > 0, (X[te] - mean) / safe, 0.0) @ beta
+        r2 = 1 - ((y[te] - pred) ** 2).sum() / ((y[te] - y[te].mean()) ** 2).sum()
+        assert got[("ridge", i)] == pytest.approx(r2, rel=1e-6, abs=1e-9)
