@@ -326,6 +326,11 @@ def to_tonnes_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT
     return rep.timeline_in_tonnes(timeline(spark, folder), as_of)
 
 
+def weekly_backlog_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and ISO week, production and how many days ended at each backlog level."""
+    return rep.weekly_backlog_trend(timeline(spark, folder))
+
+
 def entry_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The current entries as a readable report, newest first per site."""
     return rep.entry_report(current_entries(spark, folder))

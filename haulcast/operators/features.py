@@ -210,7 +210,7 @@ def attach_latest(
 ) -> DataFrame:
     """Pair each planned site with its latest timeline day, and its latest corrected day before ``target``.
 
-    The first is what the reference scoring row uses whatever its date; the
+    The first is what the default scoring row uses whatever its date; the
     second is the as-of pairing the corrected mode uses.  ``days_back`` is the
     gap in days between the target and that earlier day.
     """

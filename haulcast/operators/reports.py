@@ -183,3 +183,28 @@ def entry_report(current: DataFrame, keys: list[str] = KEYS) -> DataFrame:
         "backlog_kg",
     )
     return shaped.select(*[F.col(c).alias(header_label(c)) for c in ENTRY_REPORT_COLUMNS])
+
+
+def weekly_backlog_trend(timeline: DataFrame, warn: float = WARN_KG, critical: float = CRITICAL_KG, keys: list[str] = KEYS) -> DataFrame:
+    """Per site and ISO week: production, productive days, days with nothing left unhauled, and days at each alert level.
+
+    Alert levels follow the same thresholds as the day-end status; a day
+    without a backlog reading counts in ``days`` only.  A rising count of
+    attention and critical days flags a site whose fleet falls behind.
+    """
+    b = F.col("backlog_kg")
+    productive = _productive()
+    return (
+        timeline.groupBy(*keys, F.expr("extract(YEAROFWEEK FROM day)").cast("int").alias("iso_year"), F.weekofyear("day").cast("int").alias("iso_week"))
+        .agg(
+            F.min("day").alias("first_day"),
+            F.count("*").alias("days"),
+            F.count_if(productive).alias("productive_days"),
+            F.coalesce(F.sum(F.when(productive, F.col("production_kg"))), F.lit(0.0)).alias("production_kg"),
+            F.count_if(productive & (b == 0)).alias("zero_backlog_days"),
+            F.count_if((b > 0) & (b < F.lit(float(warn)))).alias("safe_days"),
+            F.count_if((b >= F.lit(float(warn))) & (b < F.lit(float(critical)))).alias("attention_days"),
+            F.count_if(b >= F.lit(float(critical))).alias("critical_days"),
+            F.max(b).alias("max_backlog_kg"),
+        )
+    )

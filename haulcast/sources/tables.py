@@ -37,6 +37,18 @@ def conform_schema(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     return df.select(*casts, *extras)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrived in fewer splits than the cluster has cores.
+
+    A single unsplittable file (one Parquet row group, say) is scanned by one
+    task, and every per-row check after it would run on one core; a
+    round-robin repartition puts all cores to work.  Tables scanned in many
+    splits, as large ones are, are left exactly as scanned.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, what: str) -> DataFrame:
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -47,7 +59,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, what:
         df = spark.read.schema(schema).json(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return conform_schema(df, schema, what)
+    return conform_schema(spread(df), schema, what)
 
 
 def read_daily_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

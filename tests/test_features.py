@@ -47,7 +47,7 @@ def _plan(spark, target):
     ).drop("plan_id", "planned_at")
 
 
-def test_next_day_features_reference_form(spark):
+def test_next_day_features_default_form(spark):
     t = _timeline(spark, series(1, D(2026, 1, 1), [10.0 * i for i in range(1, 9)]))
     target = D(2026, 1, 9)
     r = feat.next_day_features(_plan(spark, target), t, target).first()

@@ -8,6 +8,7 @@ import zipfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from haulcast.sources.entry_files import read_entries_snapshot, read_entry_files, write_entries
 from haulcast.sources.tables import MissingColumnError, conform_schema, read_daily_log
@@ -118,7 +119,8 @@ def test_missing_required_column_fails(spark):
 
 def test_extra_columns_pass_through(spark, scratch):
     cols = [f.name for f in DAILY_LOG_SCHEMA.fields]
-    df = spark.createDataFrame([(1, dt.date(2026, 1, 1), *[None] * 8, "x")], DAILY_LOG_SCHEMA.add("note", "string"))
+    with_note = T.StructType(DAILY_LOG_SCHEMA.fields + [T.StructField("note", T.StringType())])
+    df = spark.createDataFrame([(1, dt.date(2026, 1, 1), *[None] * 8, "x")], with_note)
     df.write.parquet(os.path.join(scratch, "log"))
     got = read_daily_log(spark, os.path.join(scratch, "log"))
     assert got.columns == cols + ["note"]

@@ -60,6 +60,7 @@ CASES = [
     (jobs.to_tonnes_job, reports_sql.TO_TONNES_SQL),
     (jobs.number_label_job, reports_sql.NUMBER_LABEL_SQL),
     (jobs.entry_report_job, reports_sql.ENTRY_REPORT_SQL),
+    (jobs.weekly_backlog_trend_job, reports_sql.WEEKLY_BACKLOG_TREND_SQL),
     (jobs.pick_best_job, runs_sql.PICK_BEST_SQL),
     (jobs.model_leaderboard_job, runs_sql.MODEL_LEADERBOARD_SQL),
 ]
