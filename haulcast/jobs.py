@@ -10,6 +10,7 @@ return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -386,9 +387,14 @@ def fit_ridge_job(spark: SparkSession, folder: str, settings: ml.ModelSettings =
 
 
 def _in_sample(spark: SparkSession, folder: str, name: str, settings: ml.ModelSettings) -> DataFrame:
+    state = trained_state(spark, folder, False, settings)
     rows = training_rows_job(spark, folder)
-    rows = rows.repartition(ml.training_partitions(rows.count(), spark.sparkContext.defaultParallelism)).persist()
-    model = ml.fit(name, rows, settings)
+    bundle = load_bundle(spark, state.root, False) if state.root else None
+    if bundle is not None:
+        model = bundle.models[name]
+    else:
+        rows = rows.repartition(ml.training_partitions(rows.count(), spark.sparkContext.defaultParallelism)).persist()
+        model = ml.fit(name, rows, settings)
     return ml.predict(model, rows).select(*KEYS, "day", "prediction")
 
 
@@ -402,14 +408,22 @@ def fit_boosted_job(spark: SparkSession, folder: str, settings: ml.ModelSettings
     return _in_sample(spark, folder, "boosted", settings)
 
 
-def cross_validate_job(
-    spark: SparkSession, folder: str, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS, parallelism: int = 8
-) -> DataFrame:
-    scores = ml.cross_validate(training_rows_job(spark, folder), settings=settings, parallelism=parallelism)
-    return ml.cross_validation_table(spark, scores)
+@dataclass
+class TrainedState:
+    """A retrain done in this application: its bundle folder (``None`` when skipped) and fold scores."""
 
+    root: str | None
+    fold_scores: list[tuple[str, int, float]]
 
-_BUNDLE_ROOTS: dict[tuple[str, str, bool], str] = {}
+
+# Retrains already done in this application, by (application, folder, mode, settings).  A retrain
+# fits every family on every fold and on all rows, so the cross-validation scores and the refit
+# models of the same rows and settings are taken from it instead of being fitted again.
+_TRAINED: dict[tuple[str, str, bool, str], TrainedState] = {}
+
+
+def _trained_key(spark: SparkSession, folder: str, corrected: bool, settings: ml.ModelSettings) -> tuple[str, str, bool, str]:
+    return (spark.sparkContext.applicationId, folder, corrected, repr(settings))
 
 
 def retrain_forecaster_job(
@@ -423,18 +437,36 @@ def retrain_forecaster_job(
     """Retrain on the folder's tables and save a bundle under ``bundle_root`` (a new folder by default)."""
     root = bundle_root or work_dir(spark, "bundles")
     rows = training_rows_job(spark, folder, corrected)
-    result, path = fc.retrain(spark, rows, root, corrected, settings, parallelism=parallelism)
-    if path is not None:
-        _BUNDLE_ROOTS[(spark.sparkContext.applicationId, folder, corrected)] = root
-    return result
+    outcome = fc.retrain(spark, rows, root, corrected, settings, parallelism=parallelism)
+    _TRAINED[_trained_key(spark, folder, corrected, settings)] = TrainedState(
+        root if outcome.path is not None else None, outcome.fold_scores
+    )
+    return outcome.result
+
+
+def trained_state(
+    spark: SparkSession, folder: str, corrected: bool, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS
+) -> TrainedState:
+    """This application's retrain on ``folder`` in the given mode, running one when there is none yet."""
+    key = _trained_key(spark, folder, corrected, settings)
+    if key not in _TRAINED:
+        retrain_forecaster_job(spark, folder, corrected, settings=settings)
+    return _TRAINED[key]
+
+
+def cross_validate_job(
+    spark: SparkSession, folder: str, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS, parallelism: int = 8
+) -> DataFrame:
+    """Every family's R-squared on each time-ordered fold, and its mean."""
+    scores = trained_state(spark, folder, False, settings).fold_scores
+    if not scores:
+        scores = ml.cross_validate(training_rows_job(spark, folder), settings=settings, parallelism=parallelism)
+    return ml.cross_validation_table(spark, scores)
 
 
 def bundle_root_for(spark: SparkSession, folder: str, corrected: bool) -> str:
     """A bundle folder trained on ``folder`` in this application, training one when there is none yet."""
-    key = (spark.sparkContext.applicationId, folder, corrected)
-    if key not in _BUNDLE_ROOTS:
-        retrain_forecaster_job(spark, folder, corrected)
-    return _BUNDLE_ROOTS.get(key) or work_dir(spark, "no-bundle")
+    return trained_state(spark, folder, corrected).root or work_dir(spark, "no-bundle")
 
 
 def forecast_next_day_job(
@@ -528,8 +560,8 @@ def _retrain_from_store(spark: SparkSession, folder: str, bundle_root: str, corr
         if not outcome.has_trigger:
             return False
         t = tl.build_timeline(clean_log(spark, folder), store.current(), corrected)
-        _, path = fc.retrain(spark, feat.training_rows(feat.feature_table(t, corrected)), bundle_root, corrected)
-        return path is not None
+        outcome = fc.retrain(spark, feat.training_rows(feat.feature_table(t, corrected)), bundle_root, corrected)
+        return outcome.path is not None
 
     return after_batch
 

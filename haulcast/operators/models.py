@@ -196,7 +196,6 @@ def estimator(name: str, settings: ModelSettings, reg_param: float = 0.0) -> Pip
             maxDepth=settings.boosted_depth,
             lossType="squared",
             seed=settings.seed,
-            cacheNodeIds=True,
         )
     else:
         raise ValueError(f"unknown model {name!r}")

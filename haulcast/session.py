@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import types
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -76,4 +79,33 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-__all__ = ["local_session", "ensure_checkpoint_dir", "work_dir", "exists", "is_dir", "list_dirs", "local_path"]
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: types.ModuleType) -> None:
+    """Make ``package`` importable in Python workers, as ``--py-files`` does.
+
+    Jobs that run Python on executors (``mapInPandas``, ``applyInPandas``)
+    call this, so they work whether or not the package is installed there.
+    The package is zipped once per application into the shared folder.
+    """
+    key = (spark.sparkContext.applicationId, package.__name__)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    parent = os.path.dirname(root)
+    folder = local_path(work_dir(spark, "py-files"))
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, f"{package.__name__}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, dirnames, files in os.walk(root):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+__all__ = ["local_session", "ensure_checkpoint_dir", "work_dir", "exists", "is_dir", "list_dirs", "local_path", "ship_package"]

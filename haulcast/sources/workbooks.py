@@ -21,7 +21,9 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+import haulcast
 from haulcast.schema import DAILY_LOG_SCHEMA
+from haulcast.session import ship_package
 
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -187,5 +189,6 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """One typed daily-log row per sheet row of every ``*.xlsx`` workbook in ``folder``."""
+    ship_package(spark, haulcast)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
     return files.select("path", "content").mapInPandas(_parse_files, schema=DAILY_LOG_SCHEMA)

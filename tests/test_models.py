@@ -93,7 +93,7 @@ def test_boosted_laws(spark):
 
 def test_retrain_skips_small_sets_and_keeps_old_bundle(spark, scratch):
     small = _rows(spark, n=10)
-    result, path = retrain(spark, small, scratch + "/bundles")
+    result, path, _ = retrain(spark, small, scratch + "/bundles")
     assert path is None
     assert {(r.model, r.status, r.mean_r2) for r in result.collect()} == {
         ("ridge", "skipped", None), ("forest", "skipped", None), ("boosted", "skipped", None)
@@ -105,7 +105,8 @@ def test_bundle_round_trip_and_mode_check(spark, scratch):
     # Few trees keep this save/load test quick; fitting settings are tested above.
     settings = ml.ModelSettings(forest_trees=5, boosted_rounds=5)
     rows = _rows(spark)
-    result, path = retrain(spark, rows, scratch + "/bundles", corrected=True, settings=settings)
+    result, path, folds = retrain(spark, rows, scratch + "/bundles", corrected=True, settings=settings)
+    assert len(folds) == 15
     assert path is not None and result.filter("active").count() == 1
     saved = load_bundle(spark, scratch + "/bundles")
     loaded = load_bundle(spark.newSession(), scratch + "/bundles", corrected=True)
