@@ -534,12 +534,15 @@ def _stream_folder(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/store", f"{base}/checkpoint"
 
 
-def _run_stream(spark: SparkSession, folder: str, store_root: str, checkpoint: str, after_batch=None) -> EntryStore:
+def _run_stream(
+    spark: SparkSession, folder: str, store_root: str, checkpoint: str, after_batch=None, max_files_per_trigger: int | None = None
+) -> EntryStore:
     source = table_path(folder, "entries")
+    options = {"after_batch": after_batch, "max_files_per_trigger": max_files_per_trigger}
     if is_dir(spark, source):
-        query = stream_entries(spark, source, store_root, checkpoint, after_batch=after_batch)
+        query = stream_entries(spark, source, store_root, checkpoint, **options)
     else:
-        query = stream_entries(spark, folder, store_root, checkpoint, after_batch=after_batch, file_filter="entries.parquet")
+        query = stream_entries(spark, folder, store_root, checkpoint, file_filter="entries.parquet", **options)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -592,15 +595,14 @@ def refresh_reports(
     """
     if not store.batches("summary", before=batch_id) or not store.batches("plan", before=batch_id):
         sites_to_refresh = None
+
+    def touched(df: DataFrame) -> DataFrame:
+        return df if sites_to_refresh is None else df.join(sites_to_refresh, KEYS, "left_semi")
+
     target = target_day(as_of)
-    clean = clean_log(spark, folder)
-    t = tl.build_timeline(clean, store.current())
-    if sites_to_refresh is not None:
-        t = t.join(sites_to_refresh, KEYS, "left_semi")
-    plan_sites = sites(spark, folder)
-    if sites_to_refresh is not None:
-        plan_sites = plan_sites.join(sites_to_refresh, KEYS, "left_semi")
-    resolved = hp.resolve_plan(plan_sites, hp.default_plan(clean), plans(spark, folder), target)
+    clean = touched(clean_log(spark, folder))
+    t = tl.build_timeline(clean, touched(store.current()))
+    resolved = hp.resolve_plan(touched(sites(spark, folder)), hp.default_plan(clean), plans(spark, folder), target)
     forecasts = fc.forecast(load_bundle(spark, bundle_root, False), feat.next_day_features(resolved, t, target))
     fresh_tables = {
         "summary": rep.period_summary(rep.recent_period(t, as_of)),
@@ -614,7 +616,9 @@ def refresh_reports(
         fresh.write.mode("overwrite").parquet(store.path(kind, batch_id))
 
 
-def refresh_outputs_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def refresh_outputs_job(
+    spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream submissions; after each batch retrain when it holds actuals, then refresh summary and plan.
 
     Only the batch's sites are recomputed, or every site after a retrain.  Returns the final stored summary.
@@ -627,7 +631,7 @@ def refresh_outputs_job(spark: SparkSession, folder: str, as_of: dt.datetime = D
         retrained = retrain_step(outcome, store)
         refresh_reports(spark, folder, store, outcome.batch_id, None if retrained else outcome.touched_sites, bundle_root, as_of)
 
-    _run_stream(spark, folder, store_root, checkpoint, after_batch=after_batch)
+    _run_stream(spark, folder, store_root, checkpoint, after_batch=after_batch, max_files_per_trigger=max_files_per_trigger)
     store = EntryStore(spark, store_root)
     done = store.batches("summary")
     return spark.read.parquet(done[-1])

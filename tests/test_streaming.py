@@ -105,3 +105,19 @@ def test_refresh_covers_untouched_sites_from_the_first_batch(spark, scratch):
     streamed = sorted(tuple(r) for r in jobs.refresh_outputs_job(spark, folder).collect())
     batch = sorted(tuple(r) for r in jobs.period_summary_job(spark, folder).collect())
     assert streamed == batch and {r[0] for r in streamed} == {1, 2, 3}
+
+
+def test_refresh_over_several_batches_keeps_untouched_sites(spark, scratch):
+    from haulcast import jobs
+    from tests.tables import D, log_rows, series
+
+    folder = _folder_of_tables(spark, scratch)
+    log_rows(spark, series(3, D(2026, 12, 20), [50.0, 60.0], backlog_kg=0.0)).write.mode("append").parquet(
+        os.path.join(folder, "daily_log.parquet")
+    )
+    entries = os.path.join(folder, "entries.parquet")
+    for i, part in enumerate([SUBMISSIONS[:2], SUBMISSIONS[2:5], SUBMISSIONS[5:]]):
+        entry_rows(spark, part).coalesce(1).write.mode("append").parquet(entries)
+    streamed = sorted(tuple(r) for r in jobs.refresh_outputs_job(spark, folder, max_files_per_trigger=1).collect())
+    batch = sorted(tuple(r) for r in jobs.period_summary_job(spark, folder).collect())
+    assert streamed == batch and {r[0] for r in streamed} == {1, 2, 3}
