@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.functions.dates import date_label, target_day
+from haulcast.functions.dates import date_label, first_recent_day, target_day
 from haulcast.functions.status import backlog_status
 from haulcast.functions.values import number_label, to_tonnes
 from haulcast.operators import features as feat
@@ -512,6 +512,27 @@ def haulage_plan_corrected_job(
     return _haulage(spark, folder, as_of, True, bundle_root, out)
 
 
+def forecast_backtest_job(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    days: int = 30,
+    settings: ml.ModelSettings = ml.DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Held-out accuracy of the leakage-free forecaster over the recent period.
+
+    A corrected-mode bundle is trained and selected only on rows before the
+    period (``as_of`` minus ``days``); its forecasts of the period's recorded
+    days up to ``as_of`` are then scored per site by mean absolute error and R-squared.
+    """
+    first = first_recent_day(as_of, days)
+    rows = feat.training_rows(feat.feature_table(timeline(spark, folder, corrected=True), corrected=True))
+    root = work_dir(spark, "backtest_bundles")
+    fc.retrain(spark, rows.filter(F.col("day") < F.lit(first)), root, corrected=True, settings=settings)
+    held_out = rows.filter((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(as_of.date())))
+    return fc.backtest(load_bundle(spark, root, True), held_out)
+
+
 def bundle_round_trip_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Score every site with a freshly saved bundle and with the same bundle loaded in a new session."""
     root = bundle_root_for(spark, folder, False)

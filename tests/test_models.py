@@ -138,3 +138,23 @@ def test_ridge_cross_validation_matches_numpy(spark):
         pred = y[tr].mean() + np.where(std > 0, (X[te] - mean) / safe, 0.0) @ beta
         r2 = 1 - ((y[te] - pred) ** 2).sum() / ((y[te] - y[te].mean()) ** 2).sum()
         assert got[("ridge", i)] == pytest.approx(r2, rel=1e-6, abs=1e-9)
+
+
+def test_backtest_scores_held_out_rows(spark, scratch):
+    from haulcast.operators.forecaster import backtest
+
+    # Few trees keep this test quick; the backtest's arithmetic is what is checked.
+    settings = ml.ModelSettings(forest_trees=5, boosted_rounds=5)
+    rows = _rows(spark, n=90, sites=3)
+    cutoff = dt.date(2026, 1, 21)
+    retrain(spark, rows.filter(F.col("day") < F.lit(cutoff)), scratch + "/b", corrected=True, settings=settings)
+    bundle = load_bundle(spark, scratch + "/b", corrected=True)
+    held = rows.filter(F.col("day") >= F.lit(cutoff))
+    got = {r.site_id: r for r in backtest(bundle, held).collect()}
+    preds = bundle.winner.transform(held).select("site_id", "production_kg", "prediction").toPandas()
+    preds["f"] = preds["prediction"].clip(lower=0)
+    for site, group in preds.groupby("site_id"):
+        assert got[site].days == len(group)
+        assert got[site].mean_abs_error_kg == pytest.approx((group["f"] - group["production_kg"]).abs().mean(), rel=1e-9)
+    empty = {r.site_id: r for r in backtest(None, held).collect()}
+    assert all(r.mean_abs_error_kg is None and r.days > 0 for r in empty.values())
