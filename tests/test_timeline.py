@@ -108,11 +108,9 @@ def test_upsert_is_idempotent(spark):
         "production_kg", "backlog_kg",
     )
     twice = tl.upsert_entries(tl.check_submissions(again_input))
-    key = lambda r: (r.site_id, r.day)
     a = sorted(((r.site_id, r.day, r.seq, r.trips) for r in once.collect()))
     b = sorted(((r.site_id, r.day, r.seq, r.trips) for r in twice.collect()))
     assert a == b
-    del key
 
 
 def test_timeline_log_wins_and_idle_day_comes_from_entry(spark):
