@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulcast.schema import FEATURES, KEYS, LABEL, MIN_TRAINING_ROWS, MODEL_NAMES, N_FOLDS
+from haulcast.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -260,6 +261,7 @@ def fit_all(
     n_rows = indexed.count()
     # Written to the shared checkpoint folder: the many fits below then read a
     # short lineage, and a lost executor costs a re-read, not a rebuild of the features.
+    ensure_checkpoint_dir(indexed.sparkSession)
     parts = training_partitions(n_rows, indexed.sparkSession.sparkContext.defaultParallelism, parallelism)
     indexed = indexed.repartition(parts).checkpoint(eager=True).persist()
     bounds = fold_bounds(n_days, n_folds)
