@@ -262,6 +262,11 @@ def expected_backlog_job(spark: SparkSession, folder: str) -> DataFrame:
     return _fleet(spark, folder).select(*KEYS, "day", "trips_needed", "expected_backlog_kg")
 
 
+def weekly_fleet_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and ISO week, trips run, planned and needed, and the days planned short."""
+    return hp.weekly_fleet_check(_fleet(spark, folder), hp.plans_by_day(plans(spark, folder)))
+
+
 def backlog_status_job(spark: SparkSession, folder: str) -> DataFrame:
     status = backlog_status("backlog_kg")
     return timeline(spark, folder).select(

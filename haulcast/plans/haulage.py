@@ -144,3 +144,38 @@ def haulage_plan(
             status["color"].alias("color"),
         )
     )
+
+
+def plans_by_day(plans: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Each site's final plan for every planned day: the one submitted last, ties to the larger plan id."""
+    latest = F.max(F.struct("planned_at", "plan_id", *PLAN_COLUMNS)).alias("_p")
+    return (
+        plans.groupBy(*keys, F.col("target_day").alias("day"))
+        .agg(latest)
+        .select(*keys, "day", *[F.col(f"_p.{c}").alias(c) for c in PLAN_COLUMNS])
+    )
+
+
+def weekly_fleet_check(fleet: DataFrame, day_plans: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Per site and ISO week of recorded production: trips run, planned and needed, and days planned short.
+
+    ``fleet`` is :func:`fleet_check`'s output and ``day_plans`` :func:`plans_by_day`'s.
+    A day counts when its production is recorded; ``short_days`` are days whose
+    final plan had fewer trips than the production turned out to need, the
+    figure a haulage contract has to cover.
+    """
+    planned = F.col("planned_trips")
+    needed = F.col("trips_needed")
+    return (
+        fleet.filter(F.col("production_kg").isNotNull())
+        .join(day_plans.select(*keys, "day", F.col("trips").alias("planned_trips")), [*keys, "day"], "left")
+        .groupBy(*keys, F.expr("extract(YEAROFWEEK FROM day)").cast("int").alias("iso_year"), F.weekofyear("day").cast("int").alias("iso_week"))
+        .agg(
+            F.count("*").alias("days"),
+            F.count(planned).alias("planned_days"),
+            F.sum("trips").alias("trips_run"),
+            F.sum(planned).alias("trips_planned"),
+            F.sum(needed).alias("trips_needed"),
+            F.count_if(planned < needed).alias("short_days"),
+        )
+    )

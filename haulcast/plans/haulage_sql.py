@@ -92,3 +92,21 @@ SELECT site_id, day, backlog_kg,
 FROM b
 """
 )
+
+WEEKLY_FLEET_CHECK_SQL = (
+    _FLEET
+    + """,
+day_plans AS (
+  SELECT site_id, target_day AS day, trips AS planned_trips FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id, target_day ORDER BY planned_at DESC, plan_id DESC) AS rn FROM plans
+  ) WHERE rn = 1
+)
+SELECT f.site_id, CAST(isoyear(f.day) AS INTEGER) AS iso_year, CAST(weekofyear(f.day) AS INTEGER) AS iso_week,
+       count(*) AS days, count(p.planned_trips) AS planned_days, sum(f.trips) AS trips_run,
+       sum(p.planned_trips) AS trips_planned, sum(f.trips_needed) AS trips_needed,
+       count(*) FILTER (WHERE p.planned_trips < f.trips_needed) AS short_days
+FROM fleet f LEFT JOIN day_plans p ON f.site_id = p.site_id AND f.day = p.day
+WHERE f.production_kg IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+)

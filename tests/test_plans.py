@@ -79,3 +79,22 @@ def test_trips_needed_law(spark):
     df = spark.createDataFrame(rows, "p double, cap double").select("p", "cap", hp.needed_trips(F.col("p"), F.col("cap")).alias("n"))
     for r in df.collect():
         assert (r.n - 1) * r.cap < r.p <= r.n * r.cap
+
+
+def test_weekly_fleet_check_counts_short_days(spark):
+    fleet = spark.createDataFrame(
+        [(1, D(2026, 3, 2), 100.0, 5, 4), (1, D(2026, 3, 3), 100.0, 5, 6), (1, D(2026, 3, 4), None, 5, None), (1, D(2026, 3, 9), 1.0, 2, 1)],
+        "site_id long, day date, production_kg double, trips long, trips_needed long",
+    )
+    plans = plan_rows(
+        spark,
+        [
+            {"plan_id": 1, "site_id": 1, "target_day": D(2026, 3, 3), "planned_at": dt.datetime(2026, 3, 2, 7), "trips": 9},
+            {"plan_id": 2, "site_id": 1, "target_day": D(2026, 3, 3), "planned_at": dt.datetime(2026, 3, 2, 9), "trips": 5},
+            {"plan_id": 3, "site_id": 1, "target_day": D(2026, 3, 2), "planned_at": dt.datetime(2026, 3, 1, 9), "trips": 4},
+        ],
+    )
+    got = {r.iso_week: r for r in hp.weekly_fleet_check(fleet, hp.plans_by_day(plans)).collect()}
+    w10 = got[10]
+    assert (w10.days, w10.planned_days, w10.trips_run, w10.trips_planned, w10.trips_needed, w10.short_days) == (2, 2, 10, 9, 10, 1)
+    assert (got[11].planned_days, got[11].trips_planned, got[11].short_days) == (0, None, 0)
