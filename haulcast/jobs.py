@@ -267,6 +267,11 @@ def weekly_fleet_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return hp.weekly_fleet_check(_fleet(spark, folder), hp.plans_by_day(plans(spark, folder)))
 
 
+def plan_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, how final next-day plans compared with the harvesters and trips the log recorded."""
+    return hp.plan_accuracy(timeline(spark, folder), hp.plans_by_day(plans(spark, folder)))
+
+
 def backlog_status_job(spark: SparkSession, folder: str) -> DataFrame:
     status = backlog_status("backlog_kg")
     return timeline(spark, folder).select(

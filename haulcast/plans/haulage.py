@@ -179,3 +179,30 @@ def weekly_fleet_check(fleet: DataFrame, day_plans: DataFrame, keys: list[str] =
             F.count_if(planned < needed).alias("short_days"),
         )
     )
+
+
+def plan_accuracy(timeline: DataFrame, day_plans: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Per site, how final next-day plans compared with what the log then recorded.
+
+    Only days recorded in the log count (entries are themselves plans).
+    ``harvesters_mae`` and ``trips_mae`` are mean absolute differences over
+    days where both values exist; ``trips_met_pct`` is the share of days with
+    both trip counts whose plan had at least the trips actually run.
+    """
+    both_h = F.col("plan_harvesters").isNotNull() & F.col("harvesters").isNotNull()
+    both_t = F.col("plan_trips").isNotNull() & F.col("trips").isNotNull()
+    n_t = F.count_if(both_t)
+    return (
+        timeline.filter(F.col("source") == "log")
+        .join(
+            day_plans.select(*keys, "day", F.col("harvesters").alias("plan_harvesters"), F.col("trips").alias("plan_trips")),
+            [*keys, "day"],
+        )
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("planned_days"),
+            F.avg(F.when(both_h, F.abs(F.col("plan_harvesters") - F.col("harvesters")))).alias("harvesters_mae"),
+            F.avg(F.when(both_t, F.abs(F.col("plan_trips") - F.col("trips")))).alias("trips_mae"),
+            F.when(n_t > 0, F.count_if(both_t & (F.col("plan_trips") >= F.col("trips"))) / n_t * 100.0).alias("trips_met_pct"),
+        )
+    )

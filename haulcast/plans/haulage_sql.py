@@ -110,3 +110,23 @@ WHERE f.production_kg IS NOT NULL
 GROUP BY 1, 2, 3
 """
 )
+
+PLAN_ACCURACY_SQL = (
+    TIMELINE_CTES
+    + """,
+day_plans AS (
+  SELECT site_id, target_day AS day, harvesters AS plan_harvesters, trips AS plan_trips FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id, target_day ORDER BY planned_at DESC, plan_id DESC) AS rn FROM plans
+  ) WHERE rn = 1
+),
+j AS (SELECT t.*, p.plan_harvesters, p.plan_trips FROM timeline t JOIN day_plans p ON t.site_id = p.site_id AND t.day = p.day
+      WHERE t.source = 'log')
+SELECT site_id, count(*) AS planned_days,
+       avg(abs(plan_harvesters - harvesters)) AS harvesters_mae,
+       avg(abs(plan_trips - trips)) AS trips_mae,
+       CASE WHEN count(*) FILTER (WHERE plan_trips IS NOT NULL AND trips IS NOT NULL) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE plan_trips >= trips)
+                 / count(*) FILTER (WHERE plan_trips IS NOT NULL AND trips IS NOT NULL) * 100 END AS trips_met_pct
+FROM j GROUP BY site_id
+"""
+)

@@ -98,3 +98,20 @@ def test_weekly_fleet_check_counts_short_days(spark):
     w10 = got[10]
     assert (w10.days, w10.planned_days, w10.trips_run, w10.trips_planned, w10.trips_needed, w10.short_days) == (2, 2, 10, 9, 10, 1)
     assert (got[11].planned_days, got[11].trips_planned, got[11].short_days) == (0, None, 0)
+
+
+def test_plan_accuracy_uses_log_days_only(spark):
+    timeline = spark.createDataFrame(
+        [(1, D(2026, 3, 2), 100, 5, "log"), (1, D(2026, 3, 3), 90, 7, "log"), (1, D(2026, 3, 4), 80, 1, "entry")],
+        "site_id long, day date, harvesters long, trips long, source string",
+    )
+    plans = plan_rows(
+        spark,
+        [
+            {"plan_id": 1, "site_id": 1, "target_day": D(2026, 3, 2), "planned_at": dt.datetime(2026, 3, 1, 9), "harvesters": 96, "trips": 6},
+            {"plan_id": 2, "site_id": 1, "target_day": D(2026, 3, 3), "planned_at": dt.datetime(2026, 3, 2, 9), "harvesters": 90, "trips": 5},
+            {"plan_id": 3, "site_id": 1, "target_day": D(2026, 3, 4), "planned_at": dt.datetime(2026, 3, 3, 9), "harvesters": 10, "trips": 1},
+        ],
+    )
+    r = hp.plan_accuracy(timeline, hp.plans_by_day(plans)).first()
+    assert (r.planned_days, r.harvesters_mae, r.trips_mae, r.trips_met_pct) == (2, 2.0, 1.5, 50.0)
