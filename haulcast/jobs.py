@@ -342,6 +342,11 @@ def weekly_backlog_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return rep.weekly_backlog_trend(timeline(spark, folder))
 
 
+def rain_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and rain band, days, mean production and mean unhauled fruit on productive days."""
+    return rep.rain_impact(timeline(spark, folder))
+
+
 def entry_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The current entries as a readable report, newest first per site."""
     return rep.entry_report(current_entries(spark, folder))

@@ -208,3 +208,32 @@ def weekly_backlog_trend(timeline: DataFrame, warn: float = WARN_KG, critical: f
             F.max(b).alias("max_backlog_kg"),
         )
     )
+
+
+# Upper bounds, in mm, of the light and heavy rain bands; more is a storm.
+RAIN_BANDS_MM = (10.0, 30.0)
+
+
+def rain_band(rain: Column, bands: tuple[float, float] = RAIN_BANDS_MM) -> Column:
+    """'dry' (no rain above 0, or no reading), 'light', 'heavy' or 'storm' by the band bounds."""
+    light, heavy = bands
+    return (
+        F.when(F.coalesce(rain > 0, F.lit(False)) == F.lit(False), "dry")
+        .when(rain <= F.lit(float(light)), "light")
+        .when(rain <= F.lit(float(heavy)), "heavy")
+        .otherwise("storm")
+    )
+
+
+def rain_impact(timeline: DataFrame, bands: tuple[float, float] = RAIN_BANDS_MM, keys: list[str] = KEYS) -> DataFrame:
+    """Per site and rain band: days, productive days, mean production and mean unhauled fruit on productive days.
+
+    Comparing a site's bands shows how much a wet day costs in harvest and haulage.
+    """
+    productive = _productive()
+    return timeline.groupBy(*keys, rain_band(F.col("rain_mm"), bands).alias("rain_band")).agg(
+        F.count("*").alias("days"),
+        F.count_if(productive).alias("productive_days"),
+        F.avg(F.when(productive, F.col("production_kg"))).alias("mean_production_kg"),
+        F.avg(F.when(productive, F.col("backlog_kg"))).alias("mean_backlog_kg"),
+    )

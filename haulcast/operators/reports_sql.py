@@ -111,3 +111,17 @@ SELECT site_id, CAST(isoyear(day) AS INTEGER) AS iso_year, CAST(weekofyear(day)
 FROM timeline GROUP BY 1, 2, 3
 """
 )
+
+RAIN_IMPACT_SQL = (
+    TIMELINE_CTES
+    + """
+SELECT site_id,
+       CASE WHEN coalesce(rain_mm > 0, false) = false THEN 'dry' WHEN rain_mm <= 10 THEN 'light'
+            WHEN rain_mm <= 30 THEN 'heavy' ELSE 'storm' END AS rain_band,
+       count(*) AS days,
+       count(*) FILTER (WHERE production_kg > 0) AS productive_days,
+       avg(production_kg) FILTER (WHERE production_kg > 0) AS mean_production_kg,
+       avg(backlog_kg) FILTER (WHERE production_kg > 0) AS mean_backlog_kg
+FROM timeline GROUP BY 1, 2
+"""
+)

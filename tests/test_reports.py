@@ -56,3 +56,10 @@ def test_backlog_tracker_blanks_sites_without_readings(spark):
     assert all(r.backlog_t is None and r.has_backlog is False for r in got)
     assert sorted(r.production_t for r in got) == [1.0, 2.0]
     assert {(r.zero_line_t, r.warn_line_t, r.critical_line_t) for r in got} == {(0.0, 10.0, 25.0)}
+
+
+def test_rain_bands(spark):
+    rain = [None, 0.0, 0.5, 10.0, 10.5, 30.0, 45.0]
+    rows = [{"site_id": 1, "day": D(2026, 1, i + 1), "production_kg": 100.0 * (i + 1), "harvesters": 1, "rain_mm": r} for i, r in enumerate(rain)]
+    got = {r.rain_band: (r.days, r.mean_production_kg) for r in rep.rain_impact(_timeline(spark, rows)).collect()}
+    assert got == {"dry": (2, 150.0), "light": (2, 350.0), "heavy": (2, 550.0), "storm": (1, 700.0)}
