@@ -13,6 +13,13 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def cluster_session(app: str = "haulcast") -> SparkSession:
+    """The session that ``spark-submit`` or the environment describes, with time zone UTC."""
+    spark = SparkSession.builder.appName(app).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    ensure_checkpoint_dir(spark)
+    return spark
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "haulcast") -> SparkSession:
     """A local session for development and tests: UTC, no web UI, adaptive execution on."""
     spark = (
@@ -35,6 +42,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; a fresh local one only when none is configured."""
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="haulcast-checkpoints-")
         spark.conf.set(CHECKPOINT_KEY, current)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -87,16 +96,15 @@ def ship_package(spark: SparkSession, package: types.ModuleType) -> None:
 
     Jobs that run Python on executors (``mapInPandas``, ``applyInPandas``)
     call this, so they work whether or not the package is installed there.
-    The package is zipped once per application into the shared folder.
+    The package is zipped once per application in the driver's temporary
+    folder; Spark sends it to the executors.
     """
     key = (spark.sparkContext.applicationId, package.__name__)
     if key in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(package.__file__))
     parent = os.path.dirname(root)
-    folder = local_path(work_dir(spark, "py-files"))
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, f"{package.__name__}.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="haulcast-py-files-"), f"{package.__name__}.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
         for dirpath, dirnames, files in os.walk(root):
             dirnames[:] = [d for d in dirnames if d != "__pycache__"]
@@ -108,4 +116,4 @@ def ship_package(spark: SparkSession, package: types.ModuleType) -> None:
     _SHIPPED.add(key)
 
 
-__all__ = ["local_session", "ensure_checkpoint_dir", "work_dir", "exists", "is_dir", "list_dirs", "local_path", "ship_package"]
+__all__ = ["cluster_session", "local_session", "ensure_checkpoint_dir", "work_dir", "exists", "is_dir", "list_dirs", "local_path", "ship_package"]
