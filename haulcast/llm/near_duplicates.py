@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.llm import texts
-from haulcast.llm.components import connected_components
+from haulcast.llm.components import connected_components, in_cells, whole_cells
 from haulcast.session import work_dir
 
 #: Words in a shingle, and the percentage of common shingles from which documents are linked.
@@ -130,16 +130,8 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (left, right))
         return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
-    held = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        cells = np.stack([rows.column(c).to_numpy() for c in ("key", "i", "j")])
-        heads = np.append(0, np.flatnonzero((cells[:, 1:] != cells[:, :-1]).any(axis=0)) + 1)
-        for a, b in zip(heads, heads[1:], strict=False):
-            yield pairs(rows.slice(a, b - a))
-        held = rows.slice(heads[-1])
-    if held is not None and len(held):
-        yield pairs(held)
+    for rows in whole_cells(batches, "key"):
+        yield pairs(rows)
 
 
 def _pivots(members: DataFrame) -> DataFrame:
@@ -154,11 +146,7 @@ def _rest(members: DataFrame, groups: DataFrame, full: DataFrame) -> DataFrame:
     """Pairs of each band group that may still be links between different components."""
     placed = members.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low != high")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    spread = placed.join(mixed.select("key", blocks.alias("blocks")), "key").withColumn("own_block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = spread.select("key", F.least("own_block", "other").alias("i"), F.greatest("own_block", "other").alias("j"), "own_block", "band", "doc_id", "component")
-    signed = cells.join(full.select("doc_id", "signature"), "doc_id")
+    signed = in_cells(placed, mixed, "key", "doc_id", BLOCK).join(full.select("doc_id", "signature"), "doc_id")
     return signed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(_apart, "a long, b long")
 
 
