@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.llm import texts
-from haulcast.llm.components import connected_components, in_cells, whole_cells
+from haulcast.llm.components import connected_components, in_cells, joined_links, whole_cells
 from haulcast.session import work_dir
 
 #: Words in a shingle, and the percentage of common shingles from which documents are linked.
@@ -109,29 +109,45 @@ def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
     return pairs.join(sets, "a").join(others, "b").where(near).where(common * 100 >= (size - common) * PERCENT).select("a", "b")
 
 
-def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one cell that are in different components and whose signatures allow a link.
+def _candidates(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """For rows of a cell the later rows of other components whose signatures allow a link.
 
-    Rows come sorted by cell.  Of the bands that a pair shares, only the first one's cell gives it.
+    Of the bands that a pair shares, only the first one's cell gives it.
     """
+    component, band, block = (rows.column(c).to_numpy() for c in ("component", "band", "own_block"))
+    data, _ = texts.utf8(pa.concat_arrays(rows.column("signature").chunks))
+    signature = data.view(np.uint32).reshape(len(rows), SLOTS)
+    keys, within = bands(signature), rows.column("i")[0].as_py() == rows.column("j")[0].as_py()
+    for k in range(len(rows) - 1):
+        other = np.flatnonzero((component[k + 1 :] != component[k]) & ((block[k + 1 :] != block[k]) | within)) + k + 1
+        other = other[(signature[other] == signature[k]).mean(axis=1) >= LEAST_AGREEING]
+        other = other[(keys[other] == keys[k]).argmax(axis=1) == band[k]]
+        if len(other):
+            yield k, other
+
+
+def _open_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each cell that are in a pair which may be a link, without their signatures."""
+    for rows in whole_cells(batches, "key"):
+        found = [np.append(other, k) for k, other in _candidates(rows)]
+        if found:
+            yield from rows.drop_columns(["signature"]).take(pa.array(np.unique(np.concatenate(found)))).to_batches()
 
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        ids, group, band, low = (rows.column(c).to_numpy() for c in ("doc_id", "component", "band", "own_block"))
-        data, _ = texts.utf8(pa.concat_arrays(rows.column("signature").chunks))
-        signature = data.view(np.uint32).reshape(len(ids), SLOTS)
-        keys, within = bands(signature), rows.column("i")[0].as_py() == rows.column("j")[0].as_py()
-        left, right = [], []
-        for k in range(len(ids) - 1):
-            other = np.flatnonzero((group[k + 1 :] != group[k]) & ((low[k + 1 :] != low[k]) | within)) + k + 1
-            other = other[(signature[other] == signature[k]).mean(axis=1) >= LEAST_AGREEING]
-            other = other[(keys[other] == keys[k]).argmax(axis=1) == band[k]]
-            left.append(np.full(len(other), ids[k]))
-            right.append(ids[other])
-        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (left, right))
-        return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each cell whose full shingle sets are alike enough."""
     for rows in whole_cells(batches, "key"):
-        yield pairs(rows)
+        ids, sets = rows.column("doc_id").to_numpy(), pa.concat_arrays(rows.column("shingles").chunks)
+        firsts, flat = sets.offsets.to_numpy(), sets.values.to_numpy().view(np.uint64)
+        sizes = np.diff(firsts)
+        for k, other in _candidates(rows):
+            own = flat[firsts[k] : firsts[k + 1]]
+            every = np.concatenate([flat[firsts[o] : firsts[o + 1]] for o in other])
+            shared = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+            common = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes[other]) - sizes[other])
+            linked = other[common * 100 >= (sizes[other] + sizes[k] - common) * PERCENT]
+            if len(linked):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(linked), ids[k])), pa.array(ids[linked])], names=["a", "b"])
 
 
 def _pivots(members: DataFrame) -> DataFrame:
@@ -143,11 +159,18 @@ def _pivots(members: DataFrame) -> DataFrame:
 
 
 def _rest(members: DataFrame, groups: DataFrame, full: DataFrame) -> DataFrame:
-    """Pairs of each band group that may still be links between different components."""
+    """Links within band groups between different components, as far as these need them to join.
+
+    A first pass over the signatures leaves out who can't have such a link, a second compares sets.
+    """
     placed = members.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low != high")
-    signed = in_cells(placed, mixed, "key", "doc_id", BLOCK).join(full.select("doc_id", "signature"), "doc_id")
-    return signed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(_apart, "a long, b long")
+    cell = ["key", "i", "j"]
+    rows = in_cells(placed, mixed, "key", "doc_id", BLOCK)
+    signed = rows.join(full.select("doc_id", "signature"), "doc_id").repartition(*cell).sortWithinPartitions(*cell)
+    left = signed.select(*rows.columns, "signature").mapInArrow(_open_rows, rows.schema)
+    whole = left.join(full, "doc_id").repartition(*cell).sortWithinPartitions(*cell)
+    return whole.mapInArrow(lambda batches: joined_links(_links(batches)), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -164,7 +187,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = _stored(keys.join(shared, "key"), "band-members")
     full = _stored(only(docs.select(F.col("doc_id").cast("long"), "text"), members.select("doc_id").distinct()).mapInArrow(_full, "doc_id long, shingles array<long>, signature binary").dropDuplicates(["doc_id"]), "shingle-sets")
     links = confirmed(_pivots(members), full).checkpoint()
-    more = confirmed(_rest(members, connected_components(links), full), full)
+    more = _rest(members, connected_components(links), full)
     groups = connected_components(links.union(more))
     classes = firsts.join(groups, F.col("doc_id") == F.col("node"), "left").select("d1", "d2", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     component: Column = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
