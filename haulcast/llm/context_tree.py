@@ -167,14 +167,19 @@ def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
     """The context tree of these counts, as :func:`frequent_contexts` gives them."""
     nodes, zeros, ones = [], [], []
     for keys, n in levels:
+        order = np.argsort(keys)
+        keys, n, found = keys[order], n[order], []
         symbol, context = keys & np.uint64(255), keys >> np.uint64(8) << np.uint64(8)
-        ids = np.concatenate([context | np.uint64(1 << b) | symbol >> np.uint64(8 - b) for b in range(8)])
-        bits = np.concatenate([(symbol >> np.uint64(7 - b)) & np.uint64(1) for b in range(8)]).astype(bool)
-        found, back = np.unique(ids, return_inverse=True)
-        counts = np.tile(n, 8)
-        nodes.append(found)
-        zeros.append(np.bincount(back, np.where(bits, 0, counts), len(found)))
-        ones.append(np.bincount(back, np.where(bits, counts, 0), len(found)))
+        for b in range(8):
+            ids = context | np.uint64(1 << b) | symbol >> np.uint64(8 - b)
+            heads = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
+            one = np.where((symbol >> np.uint64(7 - b)) & np.uint64(1) == 1, n, 0)
+            found.append((ids[heads], *(np.add.reduceat(x, heads) if len(ids) else x for x in (n - one, one))))
+        ids, low, high = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(ids)
+        nodes.append(ids[order])
+        zeros.append(low[order])
+        ones.append(high[order])
     above, weighted, stops, rests = [None] * len(nodes), [None] * len(nodes), [None] * len(nodes), [None] * len(nodes)
     for d in range(len(nodes) - 1, -1, -1):
         own = _log_kt(zeros[d], ones[d])
@@ -193,7 +198,7 @@ def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
         before, share = (0.0, 1.0) if d == 0 else (mixed[above[d]], left[above[d]])
         mixed = before + share * stops[d] * (ones[d] + 0.5) / (zeros[d] + ones[d] + 1)
         left = share * (1 - stops[d])
-        chances.append(np.clip(mixed + left * rests[d], 1e-12, 1 - 1e-12))
+        chances.append(np.clip(mixed + left * rests[d], 1e-6, 1 - 1e-6).astype(np.float32))
     return ContextTree(nodes, chances)
 
 
