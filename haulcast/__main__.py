@@ -9,7 +9,7 @@ import argparse
 import inspect
 
 from haulcast import jobs
-from haulcast.session import local_session
+from haulcast.session import cluster_session
 
 
 def available_jobs() -> dict[str, object]:
@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
-    spark = local_session()
+    spark = cluster_session()
     result = known[args.job](spark, args.folder)
     if args.out:
         result.write.parquet(args.out)

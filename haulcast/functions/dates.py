@@ -63,10 +63,11 @@ def weekday(col: Column) -> Column:
 # Label formats: short day, day with weekday, and a timestamp cut to minutes.
 DAY_LABEL_FORMAT = "dd MMM yyyy"
 LONG_DAY_LABEL_FORMAT = "EEEE, dd MMM yyyy"
-MINUTE_LABEL_FORMAT = "yyyy-MM-dd'T'HH:mm"
 
 
 def date_label(col: Column, style: str = "day") -> Column:
     """'05 Mar 2026' (``day``), 'Thursday, 05 Mar 2026' (``long``) or '2026-03-05T14:07' (``minute``)."""
-    fmt = {"day": DAY_LABEL_FORMAT, "long": LONG_DAY_LABEL_FORMAT, "minute": MINUTE_LABEL_FORMAT}[style]
-    return F.date_format(col, fmt)
+    if style == "minute":
+        # As text a timestamp without zone keeps its clock time whatever the session's zone is.
+        return F.translate(F.substring(col.cast("string"), 1, 16), " ", "T")
+    return F.date_format(col, {"day": DAY_LABEL_FORMAT, "long": LONG_DAY_LABEL_FORMAT}[style])

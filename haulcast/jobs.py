@@ -10,7 +10,7 @@ return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from haulcast.operators import reports as rep
 from haulcast.operators import timeline as tl
 from haulcast.plans import haulage as hp
 from haulcast.schema import DEFAULT_AS_OF, KEYS
-from haulcast.session import is_dir, work_dir
+from haulcast.session import ensure_checkpoint_dir, is_dir, work_dir
 from haulcast.sources.bundle import load_bundle
 from haulcast.sources.entry_files import read_entries_snapshot, read_entry_files, write_entries
 from haulcast.streaming.entries import BatchOutcome, EntryStore, stream_entries
@@ -402,14 +402,9 @@ def fit_ridge_job(spark: SparkSession, folder: str, settings: ml.ModelSettings =
 
 
 def _in_sample(spark: SparkSession, folder: str, name: str, settings: ml.ModelSettings) -> DataFrame:
-    state = trained_state(spark, folder, False, settings)
-    rows = training_rows_job(spark, folder)
-    bundle = load_bundle(spark, state.root, False) if state.root else None
-    if bundle is not None:
-        model = bundle.models[name]
-    else:
-        rows = rows.repartition(ml.training_partitions(rows.count(), spark.sparkContext.defaultParallelism)).persist()
-        model = ml.fit(name, rows, settings)
+    ensure_checkpoint_dir(spark)
+    rows = ml.prepared(training_rows_job(spark, folder), settings).checkpoint()
+    model = ml.fit(name, rows, settings)
     return ml.predict(model, rows).select(*KEYS, "day", "prediction")
 
 
@@ -423,22 +418,10 @@ def fit_boosted_job(spark: SparkSession, folder: str, settings: ml.ModelSettings
     return _in_sample(spark, folder, "boosted", settings)
 
 
-@dataclass
-class TrainedState:
-    """A retrain done in this application: its bundle folder (``None`` when skipped) and fold scores."""
-
-    root: str | None
-    fold_scores: list[tuple[str, int, float]]
-
-
-# Retrains already done in this application, by (application, folder, mode, settings).  A retrain
-# fits every family on every fold and on all rows, so the cross-validation scores and the refit
-# models of the same rows and settings are taken from it instead of being fitted again.
-_TRAINED: dict[tuple[str, str, bool, str], TrainedState] = {}
-
-
-def _trained_key(spark: SparkSession, folder: str, corrected: bool, settings: ml.ModelSettings) -> tuple[str, str, bool, str]:
-    return (spark.sparkContext.applicationId, folder, corrected, repr(settings))
+def bundle_home(spark: SparkSession, folder: str, corrected: bool) -> str:
+    """Where bundles trained on ``folder`` are kept, so that later applications find them."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/haulcast/forecasters/{name}/{'corrected' if corrected else 'default'}"
 
 
 def retrain_forecaster_job(
@@ -449,41 +432,20 @@ def retrain_forecaster_job(
     settings: ml.ModelSettings = ml.DEFAULT_SETTINGS,
     parallelism: int = 8,
 ) -> DataFrame:
-    """Retrain on the folder's tables and save a bundle under ``bundle_root`` (a new folder by default)."""
-    root = bundle_root or work_dir(spark, "bundles")
+    """Retrain on the folder's tables and save a bundle under ``bundle_root`` (by default :func:`bundle_home`)."""
+    root = bundle_root or bundle_home(spark, folder, corrected)
     rows = training_rows_job(spark, folder, corrected)
-    outcome = fc.retrain(spark, rows, root, corrected, settings, parallelism=parallelism)
-    _TRAINED[_trained_key(spark, folder, corrected, settings)] = TrainedState(
-        root if outcome.path is not None else None, outcome.fold_scores
-    )
-    return outcome.result
-
-
-def trained_state(
-    spark: SparkSession, folder: str, corrected: bool, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS
-) -> TrainedState:
-    """This application's retrain on ``folder`` in the given mode, running one when there is none yet."""
-    key = _trained_key(spark, folder, corrected, settings)
-    if key not in _TRAINED:
-        retrain_forecaster_job(spark, folder, corrected, settings=settings)
-    return _TRAINED[key]
+    return fc.retrain(spark, rows, root, corrected, settings, parallelism=parallelism).result
 
 
 def cross_validate_job(
     spark: SparkSession, folder: str, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS, parallelism: int = 8
 ) -> DataFrame:
     """Every family's R-squared on each time-ordered fold, and its mean."""
-    scores = trained_state(spark, folder, False, settings).fold_scores
-    if not scores:
-        scores = ml.cross_validate(training_rows_job(spark, folder), settings=settings, parallelism=parallelism)
+    scores = ml.cross_validate(training_rows_job(spark, folder), settings=settings, parallelism=parallelism)
     return ml.cross_validation_table(spark, scores)
 
 
-def bundle_root_for(spark: SparkSession, folder: str, corrected: bool) -> str:
-    """A bundle folder trained on ``folder`` in this application, training one when there is none yet."""
-    return trained_state(spark, folder, corrected).root or work_dir(spark, "no-bundle")
-
-
 def forecast_next_day_job(
     spark: SparkSession,
     folder: str,
@@ -491,9 +453,15 @@ def forecast_next_day_job(
     corrected: bool = False,
     bundle_root: str | None = None,
 ) -> DataFrame:
-    """Per site, the saved winner's forecast for the day after ``as_of``."""
-    root = bundle_root or bundle_root_for(spark, folder, corrected)
-    bundle = load_bundle(spark, root, corrected)
+    """Per site, the saved winner's forecast for the day after ``as_of``.
+
+    Loads the newest bundle under ``bundle_root``; without one, forecasts are NULL.
+    By default it takes the folder's own bundle and trains that first if there is none yet.
+    """
+    bundle = load_bundle(spark, bundle_root or bundle_home(spark, folder, corrected), corrected)
+    if bundle is None and bundle_root is None:
+        retrain_forecaster_job(spark, folder, corrected)
+        bundle = load_bundle(spark, bundle_home(spark, folder, corrected), corrected)
     return fc.forecast(bundle, next_day_features_job(spark, folder, as_of, corrected), corrected)
 
 
@@ -549,13 +517,17 @@ def forecast_backtest_job(
 
 
 def bundle_round_trip_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Score every site with a freshly saved bundle and with the same bundle loaded in a new session."""
-    root = bundle_root_for(spark, folder, False)
-    saved = load_bundle(spark, root, False)
-    other = spark.newSession()
-    loaded = load_bundle(other, root, False)
-    if saved is not None and loaded is not None and saved.metadata() != loaded.metadata():
-        raise AssertionError("loaded bundle metadata differs from the saved one")
+    """Score every site with freshly fitted models and with the same models saved and loaded again."""
+    trained = training_rows_job(spark, folder).persist()
+    root = work_dir(spark, "round-trip")
+    saved = fc.retrain(spark, trained, root).bundle
+    loaded = load_bundle(spark.newSession(), root, False)
+    if saved is not None:
+        if loaded is None or saved.metadata() != loaded.metadata():
+            raise AssertionError("the loaded bundle's metadata differs from the saved one's")
+        if not loaded.training_rows(spark).exceptAll(trained).isEmpty() or loaded.training_rows(spark).count() != saved.n_rows:
+            raise AssertionError("the loaded bundle's training rows differ from the saved ones")
+    trained.unpersist()
     rows = next_day_features_job(spark, folder, as_of)
     a = fc.forecast(saved, rows).select(*KEYS, F.col("forecast_kg").alias("forecast_saved"))
     b = fc.forecast(loaded, rows).select(*KEYS, F.col("forecast_kg").alias("forecast_loaded"))

@@ -39,6 +39,8 @@ class ModelSettings:
     boosted_rate: float = 0.05
     boosted_depth: int = 6
     seed: int = 42
+    # Part of the result for tree models: raise it with the table, some 500,000 rows each.
+    partitions: int = 4
     features: list[str] = field(default_factory=lambda: list(FEATURES))
 
 
@@ -226,21 +228,14 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- selection
 
 
-def training_partitions(
-    n_rows: int, parallelism: int, concurrent_fits: int = 1, rows_per_task: int = 2_000, rows_per_partition: int = 500_000
-) -> int:
-    """Partitions for a persisted training set read by ``concurrent_fits`` fits at once.
+def prepared(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Training rows dealt out by site and day to ``settings.partitions`` sorted partitions.
 
-    Tree learners run several small jobs per round, so tasks beyond the cores
-    only add scheduling: a small set is fastest in few partitions of at least
-    ``rows_per_task`` rows, and concurrent fits share the cores.  A large set
-    is cut into partitions of about ``rows_per_partition`` rows (some 100 MB of
-    feature vectors), so each fits comfortably in executor memory.
+    Tree learners draw samples and split candidates by partition, so equal rows
+    give equal models only if they lie alike, whatever the cores or the input's order.
     """
-    cores_per_fit = max(1, parallelism // max(1, concurrent_fits))
-    by_work = min(-(-n_rows // rows_per_task), cores_per_fit)
-    by_size = -(-n_rows // rows_per_partition)
-    return max(1, by_work, by_size)
+    order = [*KEYS, "day", F.xxhash64(*settings.features)]
+    return rows.repartition(settings.partitions, *KEYS, "day").sortWithinPartitions(*order)
 
 
 def fit_all(
@@ -258,12 +253,10 @@ def fit_all(
     slow boosted fits first; the indexed rows are checkpointed once for all of them.
     """
     indexed, n_days = with_day_index(rows)
-    n_rows = indexed.count()
     # Written to the shared checkpoint folder: the many fits below then read a
     # short lineage, and a lost executor costs a re-read, not a rebuild of the features.
     ensure_checkpoint_dir(indexed.sparkSession)
-    parts = training_partitions(n_rows, indexed.sparkSession.sparkContext.defaultParallelism, parallelism)
-    indexed = indexed.repartition(parts).checkpoint(eager=True).persist()
+    indexed = prepared(indexed, settings).checkpoint(eager=True).persist()
     bounds = fold_bounds(n_days, n_folds)
     idx = F.col("day_index")
 

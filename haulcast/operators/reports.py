@@ -185,6 +185,11 @@ def entry_report(current: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return shaped.select(*[F.col(c).alias(header_label(c)) for c in ENTRY_REPORT_COLUMNS])
 
 
+def _recorded() -> Column:
+    """Whether a row tells what happened; an entry without production is only a plan."""
+    return (F.col("source") == "log") | F.coalesce(F.col("production_kg") > 0, F.lit(False))
+
+
 def weekly_backlog_trend(timeline: DataFrame, warn: float = WARN_KG, critical: float = CRITICAL_KG, keys: list[str] = KEYS) -> DataFrame:
     """Per site and ISO week: production, productive days, days with nothing left unhauled, and days at each alert level.
 
@@ -198,7 +203,7 @@ def weekly_backlog_trend(timeline: DataFrame, warn: float = WARN_KG, critical: f
         timeline.groupBy(*keys, F.expr("extract(YEAROFWEEK FROM day)").cast("int").alias("iso_year"), F.weekofyear("day").cast("int").alias("iso_week"))
         .agg(
             F.min("day").alias("first_day"),
-            F.count("*").alias("days"),
+            F.count_if(_recorded()).alias("days"),
             F.count_if(productive).alias("productive_days"),
             F.coalesce(F.sum(F.when(productive, F.col("production_kg"))), F.lit(0.0)).alias("production_kg"),
             F.count_if(productive & (b == 0)).alias("zero_backlog_days"),
@@ -232,7 +237,7 @@ def rain_impact(timeline: DataFrame, bands: tuple[float, float] = RAIN_BANDS_MM,
     """
     productive = _productive()
     return timeline.groupBy(*keys, rain_band(F.col("rain_mm"), bands).alias("rain_band")).agg(
-        F.count("*").alias("days"),
+        F.count_if(_recorded()).alias("days"),
         F.count_if(productive).alias("productive_days"),
         F.avg(F.when(productive, F.col("production_kg"))).alias("mean_production_kg"),
         F.avg(F.when(productive, F.col("backlog_kg"))).alias("mean_backlog_kg"),

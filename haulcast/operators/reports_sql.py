@@ -100,7 +100,7 @@ WEEKLY_BACKLOG_TREND_SQL = (
     TIMELINE_CTES
     + """
 SELECT site_id, CAST(isoyear(day) AS INTEGER) AS iso_year, CAST(weekofyear(day) AS INTEGER) AS iso_week,
-       min(day) AS first_day, count(*) AS days,
+       min(day) AS first_day, count(*) FILTER (WHERE source = 'log' OR production_kg > 0) AS days,
        count(*) FILTER (WHERE production_kg > 0) AS productive_days,
        coalesce(sum(production_kg) FILTER (WHERE production_kg > 0), 0.0) AS production_kg,
        count(*) FILTER (WHERE production_kg > 0 AND backlog_kg = 0) AS zero_backlog_days,
@@ -118,7 +118,7 @@ RAIN_IMPACT_SQL = (
 SELECT site_id,
        CASE WHEN coalesce(rain_mm > 0, false) = false THEN 'dry' WHEN rain_mm <= 10 THEN 'light'
             WHEN rain_mm <= 30 THEN 'heavy' ELSE 'storm' END AS rain_band,
-       count(*) AS days,
+       count(*) FILTER (WHERE source = 'log' OR production_kg > 0) AS days,
        count(*) FILTER (WHERE production_kg > 0) AS productive_days,
        avg(production_kg) FILTER (WHERE production_kg > 0) AS mean_production_kg,
        avg(backlog_kg) FILTER (WHERE production_kg > 0) AS mean_backlog_kg

@@ -150,12 +150,14 @@ def upsert_entries(checked: DataFrame) -> DataFrame:
     Takes the output of :func:`check_submissions`.  Copies of a submission and
     arrival order change nothing, because the reduction is a max and a min over
     ``seq``; Spark combines both before the shuffle, so a busy site's many
-    submissions shrink to one row per day on each task.
+    submissions shrink to one row per day on each task.  Current entries, which
+    bring a ``first_seq``, may be among the rows and keep their places.
     """
+    first = "first_seq" if "first_seq" in checked.columns else "seq"
     return (
         checked.filter(F.col("valid"))
         .groupBy(*KEYS, "day")
-        .agg(F.max("seq").alias("seq"), F.min("seq").alias("first_seq"), *latest_values())
+        .agg(F.max("seq").alias("seq"), F.min(first).alias("first_seq"), *latest_values())
         .select(*CURRENT_ENTRY_COLUMNS)
     )
 

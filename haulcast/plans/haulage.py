@@ -74,10 +74,15 @@ def resolve_plan(
 
 
 def needed_trips(amount: Column, capacity: Column) -> Column:
-    """Trips to haul ``amount`` kg: rounded up, 0 without a positive capacity, NULL without an amount."""
+    """The fewest trips that haul ``amount`` kg; 0 without a positive capacity, NULL without an amount.
+
+    A quotient may be rounded to the wrong side of a whole number, so the loads are compared too.
+    """
+    n = F.ceil(amount / capacity)
+    fewest = F.when((n - 1) * capacity >= amount, n - 1).when(n * capacity < amount, n + 1).otherwise(n)
     return (
         F.when(amount.isNull(), F.lit(None).cast("long"))
-        .when(capacity > 0, F.ceil(amount / capacity).cast("long"))
+        .when(capacity > 0, fewest.cast("long"))
         .otherwise(F.lit(0).cast("long"))
     )
 
@@ -156,18 +161,24 @@ def plans_by_day(plans: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     )
 
 
+def recorded() -> Column:
+    """Whether a timeline row tells what happened: any log row, and entries with production above 0."""
+    return (F.col("source") == "log") | F.coalesce(F.col("production_kg") > 0, F.lit(False))
+
+
 def weekly_fleet_check(fleet: DataFrame, day_plans: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Per site and ISO week of recorded production: trips run, planned and needed, and days planned short.
 
     ``fleet`` is :func:`fleet_check`'s output and ``day_plans`` :func:`plans_by_day`'s.
-    A day counts when its production is recorded; ``short_days`` are days whose
+    A day counts when its log or entry records production above 0 or it is in the log;
+    an entry without production is only a plan.  ``short_days`` are days whose
     final plan had fewer trips than the production turned out to need, the
     figure a haulage contract has to cover.
     """
     planned = F.col("planned_trips")
     needed = F.col("trips_needed")
     return (
-        fleet.filter(F.col("production_kg").isNotNull())
+        fleet.filter(F.col("production_kg").isNotNull() & recorded())
         .join(day_plans.select(*keys, "day", F.col("trips").alias("planned_trips")), [*keys, "day"], "left")
         .groupBy(*keys, F.expr("extract(YEAROFWEEK FROM day)").cast("int").alias("iso_year"), F.weekofyear("day").cast("int").alias("iso_week"))
         .agg(

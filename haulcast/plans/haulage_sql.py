@@ -106,7 +106,7 @@ SELECT f.site_id, CAST(isoyear(f.day) AS INTEGER) AS iso_year, CAST(weekofyear(f
        sum(p.planned_trips) AS trips_planned, sum(f.trips_needed) AS trips_needed,
        count(*) FILTER (WHERE p.planned_trips < f.trips_needed) AS short_days
 FROM fleet f LEFT JOIN day_plans p ON f.site_id = p.site_id AND f.day = p.day
-WHERE f.production_kg IS NOT NULL
+WHERE f.production_kg IS NOT NULL AND (f.source = 'log' OR f.production_kg > 0)
 GROUP BY 1, 2, 3
 """
 )

@@ -44,7 +44,10 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, what:
         # Read as text and cast by name, so a missing column is caught and extra ones pass through.
         df = spark.read.option("header", True).csv(path)
     elif fmt == "json":
-        df = spark.read.schema(schema).json(path)
+        # A column that no line has must not read as nulls, so the names come from the files.
+        found = spark.read.option("primitivesAsString", True).json(path)
+        kinds = {f.name: f for f in schema.fields}
+        df = spark.read.schema(T.StructType([kinds.get(f.name, f) for f in found.schema.fields])).json(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return conform_schema(df, schema, what)

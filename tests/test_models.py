@@ -93,7 +93,7 @@ def test_boosted_laws(spark):
 
 def test_retrain_skips_small_sets_and_keeps_old_bundle(spark, scratch):
     small = _rows(spark, n=10)
-    result, path, _ = retrain(spark, small, scratch + "/bundles")
+    result, path, *_ = retrain(spark, small, scratch + "/bundles")
     assert path is None
     assert {(r.model, r.status, r.mean_r2) for r in result.collect()} == {
         ("ridge", "skipped", None), ("forest", "skipped", None), ("boosted", "skipped", None)
@@ -105,12 +105,12 @@ def test_bundle_round_trip_and_mode_check(spark, scratch):
     # Few trees keep this save/load test quick; fitting settings are tested above.
     settings = ml.ModelSettings(forest_trees=5, boosted_rounds=5)
     rows = _rows(spark)
-    result, path, folds = retrain(spark, rows, scratch + "/bundles", corrected=True, settings=settings)
+    result, path, folds, bundle = retrain(spark, rows, scratch + "/bundles", corrected=True, settings=settings)
     assert len(folds) == 15
     assert path is not None and result.filter("active").count() == 1
     saved = load_bundle(spark, scratch + "/bundles")
     loaded = load_bundle(spark.newSession(), scratch + "/bundles", corrected=True)
-    assert saved.metadata() == loaded.metadata() and saved.corrected is True
+    assert saved.metadata() == loaded.metadata() == bundle.metadata() and saved.corrected is True
     scoring = rows.withColumn("target_day", F.col("day"))
     a = sorted((r.site_id, r.day if hasattr(r, "day") else None, r.forecast_kg) for r in forecast(saved, scoring.dropDuplicates(["site_id"])).collect())
     b = sorted((r.site_id, r.day if hasattr(r, "day") else None, r.forecast_kg) for r in forecast(loaded, scoring.dropDuplicates(["site_id"])).collect())
@@ -118,7 +118,19 @@ def test_bundle_round_trip_and_mode_check(spark, scratch):
     with pytest.raises(BundleModeError):
         forecast(saved, scoring, corrected=False)
     assert load_bundle(spark, scratch + "/nothing-here") is None
-    assert load_bundle(spark, scratch + "/bundles", corrected=False) is None
+    with pytest.raises(BundleModeError):
+        load_bundle(spark, scratch + "/bundles", corrected=False)
+
+
+def test_tree_models_do_not_depend_on_how_rows_arrive(spark):
+    settings = ml.ModelSettings(forest_trees=3, forest_depth=4, boosted_rounds=2, boosted_depth=3)
+    rows = _rows(spark, n=10_500, sites=30).persist()
+    for name in ("forest", "boosted"):
+        sums = set()
+        for arrived in (rows.coalesce(1), rows.repartition(7).orderBy(F.rand(3))):
+            model = ml.fit(name, ml.prepared(arrived, settings).checkpoint(), settings)
+            sums.add(tuple(r.prediction for r in ml.predict(model, rows.orderBy("site_id", "day")).collect()))
+        assert len(sums) == 1, name
 
 
 def test_ridge_cross_validation_matches_numpy(spark):

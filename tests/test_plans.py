@@ -85,7 +85,7 @@ def test_weekly_fleet_check_counts_short_days(spark):
     fleet = spark.createDataFrame(
         [(1, D(2026, 3, 2), 100.0, 5, 4), (1, D(2026, 3, 3), 100.0, 5, 6), (1, D(2026, 3, 4), None, 5, None), (1, D(2026, 3, 9), 1.0, 2, 1)],
         "site_id long, day date, production_kg double, trips long, trips_needed long",
-    )
+    ).withColumn("source", F.lit("log"))
     plans = plan_rows(
         spark,
         [
@@ -115,3 +115,20 @@ def test_plan_accuracy_uses_log_days_only(spark):
     )
     r = hp.plan_accuracy(timeline, hp.plans_by_day(plans)).first()
     assert (r.planned_days, r.harvesters_mae, r.trips_mae, r.trips_met_pct) == (2, 2.0, 1.5, 50.0)
+
+
+def test_trips_needed_on_exact_multiples(spark):
+    loads = [(n, cap) for n in range(1, 60) for cap in (4999.9, 5012.3, 0.1, 7333.37)]
+    rows = spark.createDataFrame([(n * cap, cap) for n, cap in [(15, 4999.9), *loads]], "amount double, cap double")
+    got = rows.withColumn("n", hp.needed_trips(F.col("amount"), F.col("cap"))).collect()
+    assert got[0].n == 15
+    assert all((r.n - 1) * r.cap < r.amount <= r.n * r.cap for r in got)
+
+
+def test_a_plan_entry_is_no_recorded_day(spark):
+    row = "site_id long, day date, production_kg double, trips long, capacity_kg double, trips_needed long, source string"
+    fleet = spark.createDataFrame(
+        [(1, D(2026, 3, 2), 9000.0, 2, 5000.0, 2, "log"), (1, D(2026, 3, 3), 0.0, 9, 5000.0, 0, "entry"), (1, D(2026, 3, 4), 4000.0, 1, 5000.0, 1, "entry")], row
+    )
+    week = hp.weekly_fleet_check(fleet, hp.plans_by_day(plan_rows(spark, []))).first()
+    assert (week.days, week.trips_run) == (2, 3)

@@ -35,3 +35,13 @@ def test_leaderboard_rows(spark):
         (6, "forest"): (0.6, False, "2026-01-01T10:07"),
         (5, "ridge"): (None, False, "2026-01-01T10:07"),
     }
+
+
+def test_training_time_keeps_its_clock_in_any_zone(spark):
+    runs = spark.createDataFrame([(1, dt.datetime(2026, 3, 8, 2, 30, 59), None, 100, ["harvesters"], [("ridge", 0.5)])], MODEL_RUNS_SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert model_leaderboard(runs).first().trained_label == "2026-03-08T02:30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

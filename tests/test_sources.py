@@ -125,3 +125,10 @@ def test_extra_columns_pass_through(spark, scratch):
     got = read_daily_log(spark, os.path.join(scratch, "log"))
     assert got.columns == cols + ["note"]
     assert got.filter(F.col("note") == "x").count() == 1
+
+
+def test_json_log_without_a_required_column_is_refused(spark, scratch):
+    with open(f"{scratch}/log.json", "w") as f:
+        f.write(json.dumps({"site_id": 1, "day": "2026-01-01", "production_kg": 1.5}))
+    with pytest.raises(MissingColumnError, match="backlog_kg"):
+        read_daily_log(spark, f"{scratch}/log.json", "json")

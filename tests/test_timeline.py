@@ -105,12 +105,10 @@ def test_upsert_is_idempotent(spark):
     again_input = once.select(
         "seq", "site_id", F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz").alias("submitted_at"),
         F.col("day").cast("string").alias("day"), "rain_mm", "harvesters", "trips", "relay_pct", "weigh_hour",
-        "production_kg", "backlog_kg",
+        "production_kg", "backlog_kg", "first_seq",
     )
     twice = tl.upsert_entries(tl.check_submissions(again_input))
-    a = sorted(((r.site_id, r.day, r.seq, r.trips) for r in once.collect()))
-    b = sorted(((r.site_id, r.day, r.seq, r.trips) for r in twice.collect()))
-    assert a == b
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
 def test_timeline_log_wins_and_idle_day_comes_from_entry(spark):
