@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     Words are compared without regard to the case of A-Z.  Documents of fewer than five words are
-    one shingle.  Those without words, null texts and null ids are linked with nothing.  The
+    one shingle.  Those without words, null texts and null ids are linked with nothing and kept.  The
     component's id is its smallest ``doc_id``, whose rows are kept.  Repeated rows each keep a row.
     """
     sketches = _stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sketch, "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>"), "sketches")
