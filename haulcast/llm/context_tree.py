@@ -222,6 +222,8 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     found = words.where(F.col("n") >= sent_from).toArrow()
     order = np.argsort(keys := found.column("key").to_numpy().view(np.uint64))
     frequent = spark.sparkContext.broadcast((keys[order], found.column("n").to_numpy()[order]))
+    del found, keys, order
+    pa.default_memory_pool().release_unused()
     log_all, log_end = np.log10(total + 0.5 * (vocabulary + 1)), np.log10(n_docs + 0.5)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,6 +257,8 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs.select("doc_id", "text").mapInArrow(apply, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, others array<long>").write.parquet(path := work_dir(spark, "context-scores"))
+    model.destroy()
+    frequent.destroy()
     scored = spark.read.parquet(path)
     rare = scored.select("row", F.explode("others").alias("key")).join(words.where(F.col("n") < sent_from), "key", "left")
     added = rare.groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_score"))
