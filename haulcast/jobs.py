@@ -516,11 +516,13 @@ def forecast_backtest_job(
     return fc.backtest(load_bundle(spark, root, True), held_out)
 
 
-def bundle_round_trip_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def bundle_round_trip_job(
+    spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS
+) -> DataFrame:
     """Score every site with freshly fitted models and with the same models saved and loaded again."""
     trained = training_rows_job(spark, folder).persist()
     root = work_dir(spark, "round-trip")
-    saved = fc.retrain(spark, trained, root).bundle
+    saved = fc.retrain(spark, trained, root, settings=settings).bundle
     loaded = load_bundle(spark.newSession(), root, False)
     if saved is not None:
         if loaded is None or saved.metadata() != loaded.metadata():
