@@ -128,11 +128,11 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Classifier:
     chosen = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(most).select("text", "quality").toArrow()
     y = rows.column("quality").to_numpy().astype(np.float64)
-    parts = [terms(part.column("text")) for part in texts.slices(rows.select(["text"]).to_batches())]
+    parts = [terms(part.column("text")) for part in texts.slices(rows.select(["text"]).to_batches(), limit=POOL_BYTES)]
     found = np.concatenate([np.zeros((0, 2), np.int64), *(f for f, _ in parts)])
     firsts = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(f) for _, f in parts)])))
     vectors = term_vectors(found, firsts)
-    means = pool(vectors, found, firsts)
+    means = np.concatenate([np.zeros((0, 2 * WIDTH), np.float32), *(pool(vectors, *part) for part in parts)])
     if not len(y):
         return Classifier(vectors, np.zeros(2 * WIDTH), np.ones(2 * WIDTH), [np.zeros((2 * WIDTH, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(())])
     model = Classifier(vectors, means.mean(0), means.std(0) + 1e-3, [])
