@@ -31,6 +31,8 @@ MOST_ENTRIES = 1_500_000
 SENT_WORDS = 1 << 19
 #: Distinct keys that a task adds up before it passes them on.
 TALLY = 3_000_000
+#: Nodes whose estimates are computed at once.
+AT_ONCE = 1 << 16
 SPACE, END = 32, 10
 
 
@@ -130,7 +132,11 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """The logarithm of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    found = np.empty(len(zeros))
+    for k in range(0, len(zeros), AT_ONCE):
+        part = slice(k, k + AT_ONCE)
+        found[part] = _log_gamma(zeros[part] + 0.5) + _log_gamma(ones[part] + 0.5) - _log_gamma(zeros[part] + ones[part] + 1.0) - np.log(np.pi)
+    return found
 
 
 @dataclass
@@ -145,21 +151,25 @@ class ContextTree:
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """The log10 probability of each gram's last byte after the bytes before it."""
-        total = np.zeros(len(codes))
+        total = np.full(len(codes), 8 * np.log10(0.5))
         symbol, context = codes & np.uint64(255), codes >> np.uint64(8) << np.uint64(8)
+        # Grams by the longest context that held their last choice; no longer one holds the next.
+        held = [np.zeros(0, np.int64)] * DEPTH + [np.arange(len(codes))]
         for bit in range(8):
-            node = context | np.uint64(1 << bit) | symbol >> np.uint64(8 - bit)
-            chance, left = np.full(len(codes), 0.5), np.arange(len(codes))
+            left = held[DEPTH][:0]
             for d in range(DEPTH, -1, -1):
+                left = np.append(left, held[d])
                 if not len(left) or not len(self.nodes[d]):
+                    held[d] = left[:0]
                     continue
-                wanted = node[left] & np.uint64((1 << 8 * (d + 1)) - 1)
+                node = context[left] | np.uint64(1 << bit) | symbol[left] >> np.uint64(8 - bit)
+                wanted = node & np.uint64((1 << 8 * (d + 1)) - 1)
                 at = np.minimum(np.searchsorted(self.nodes[d], wanted), len(self.nodes[d]) - 1)
                 hit = self.nodes[d][at] == wanted
-                chance[left[hit]] = self.ones[d][at[hit]]
+                held[d], chance = left[hit], self.ones[d][at[hit]].astype(np.float64)
+                one = (symbol[held[d]] >> np.uint64(7 - bit)) & np.uint64(1) == 1
+                total[held[d]] += np.log10(np.where(one, chance, 1 - chance)) - np.log10(0.5)
                 left = left[~hit]
-            one = (symbol >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            total += np.log10(np.where(one, chance, 1 - chance))
         return total
 
 
@@ -175,11 +185,10 @@ def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
             heads = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
             one = np.where((symbol >> np.uint64(7 - b)) & np.uint64(1) == 1, n, 0)
             found.append((ids[heads], *(np.add.reduceat(x, heads) if len(ids) else x for x in (n - one, one))))
-        ids, low, high = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.argsort(ids)
-        nodes.append(ids[order])
-        zeros.append(low[order])
-        ones.append(high[order])
+        order = np.argsort(np.concatenate([ids for ids, _, _ in found]))
+        for k, table in enumerate((nodes, zeros, ones)):
+            table.append(np.concatenate([part[k] for part in found])[order])
+    del found, order, ids, one, symbol, context, heads
     above, weighted, stops, rests = [None] * len(nodes), [None] * len(nodes), [None] * len(nodes), [None] * len(nodes)
     for d in range(len(nodes) - 1, -1, -1):
         own = _log_kt(zeros[d], ones[d])
@@ -190,7 +199,7 @@ def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
         inner = [np.bincount(above[d + 1], x, len(own)) for x in (zeros[d + 1], ones[d + 1], weighted[d + 1])]
         rest_zeros, rest_ones = zeros[d] - inner[0], ones[d] - inner[1]
         split = inner[2] + _log_kt(rest_zeros, rest_ones)
-        weighted[d] = np.logaddexp(own, split) - np.log(2)
+        weighted[d], weighted[d + 1] = np.logaddexp(own, split) - np.log(2), None
         stops[d] = np.exp(own - np.log(2) - weighted[d])
         rests[d] = (rest_ones + 0.5) / (rest_zeros + rest_ones + 1)
     chances, mixed, left = [], None, None
