@@ -196,15 +196,10 @@ def training_rows_job(spark: SparkSession, folder: str, corrected: bool = False)
 
 
 def training_readiness_job(spark: SparkSession, folder: str, min_rows: int = 20) -> DataFrame:
-    t = timeline(spark, folder)
-    counts = t.groupBy(*KEYS).agg(F.count("*").alias("timeline_rows"))
-    complete = feat.training_rows(feat.feature_table(t)).groupBy(*KEYS).agg(F.count("*").alias("complete_rows"))
-    return counts.join(complete, KEYS, "left").select(
-        *KEYS,
-        "timeline_rows",
-        F.coalesce("complete_rows", F.lit(0)).cast("long").alias("complete_rows"),
-        (F.coalesce("complete_rows", F.lit(0)) >= min_rows).alias("ready"),
-    )
+    """Per site, its timeline rows, how many of them are complete, and whether these suffice for training."""
+    features = feat.feature_table(timeline(spark, folder))
+    counts = features.groupBy(*KEYS).agg(F.count("*").alias("timeline_rows"), F.count_if(feat.complete()).alias("complete_rows"))
+    return counts.withColumn("ready", F.col("complete_rows") >= min_rows)
 
 
 # --------------------------------------------------------------------------- plans
@@ -342,6 +337,11 @@ def weekly_backlog_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return rep.weekly_backlog_trend(timeline(spark, folder))
 
 
+def site_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, the sites that most often left fruit unhauled first, so that field managers visit them."""
+    return rep.site_ranking(timeline(spark, folder))
+
+
 def rain_impact_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per site and rain band, days, mean production and mean unhauled fruit on productive days."""
     return rep.rain_impact(timeline(spark, folder))

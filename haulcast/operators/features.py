@@ -9,6 +9,8 @@ sort of each site's rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,10 +97,14 @@ def feature_table(timeline: DataFrame, corrected: bool = False, keys: list[str]
     )
 
 
+def complete() -> Column:
+    """Whether a feature row has its day, all 20 features and the label; NaN counts as missing."""
+    return reduce(and_, (F.col(c).isNotNull() & ~F.isnan(c) for c in [*FEATURES, LABEL]), F.col("day").isNotNull())
+
+
 def training_rows(features: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Rows with all 20 features, the label and the day present; a site's first 7 rows never qualify."""
-    cols = [*keys, "day", *FEATURES, LABEL]
-    return features.select(*cols).dropna(how="any", subset=["day", *FEATURES, LABEL])
+    return features.select(*keys, "day", *FEATURES, LABEL).filter(complete())
 
 
 def latest_row(df: DataFrame, keys: list[str] = KEYS) -> DataFrame:

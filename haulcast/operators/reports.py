@@ -215,6 +215,21 @@ def weekly_backlog_trend(timeline: DataFrame, warn: float = WARN_KG, critical: f
     )
 
 
+def site_ranking(timeline: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Sites ranked within each week, those that most often left fruit unhauled first.
+
+    Only productive days count, and a week without any leaves a site out.  A missing backlog is not
+    zero.  Weeks begin on Monday; sites with equal shares of zero-backlog days share a rank, and the
+    next rank skips.
+    """
+    weekly = productive_days(timeline).groupBy(F.trunc("day", "week").alias("week_start"), *keys).agg(
+        F.count("*").alias("productive_days"), F.count_if(F.col("backlog_kg") == 0).alias("zero_backlog_days")
+    )
+    share = F.col("zero_backlog_days") / F.col("productive_days") * 100.0
+    lowest_first = Window.partitionBy("week_start").orderBy("zero_backlog_pct")
+    return weekly.withColumn("zero_backlog_pct", share).withColumn("visit_rank", F.rank().over(lowest_first).cast("long"))
+
+
 # Upper bounds, in mm, of the light and heavy rain bands; more is a storm.
 RAIN_BANDS_MM = (10.0, 30.0)
 

@@ -112,6 +112,20 @@ FROM timeline GROUP BY 1, 2, 3
 """
 )
 
+SITE_RANKING_SQL = (
+    TIMELINE_CTES
+    + """,
+weekly AS (
+  SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, site_id, count(*) AS productive_days,
+         count(*) FILTER (WHERE backlog_kg = 0) AS zero_backlog_days
+  FROM timeline WHERE production_kg > 0 GROUP BY 1, 2
+)
+SELECT *, zero_backlog_days / productive_days * 100 AS zero_backlog_pct,
+       rank() OVER (PARTITION BY week_start ORDER BY zero_backlog_days / productive_days) AS visit_rank
+FROM weekly
+"""
+)
+
 RAIN_IMPACT_SQL = (
     TIMELINE_CTES
     + """

@@ -58,6 +58,19 @@ def test_backlog_tracker_blanks_sites_without_readings(spark):
     assert {(r.zero_line_t, r.warn_line_t, r.critical_line_t) for r in got} == {(0.0, 10.0, 25.0)}
 
 
+def test_site_ranking_ties_and_weeks_without_productive_days(spark):
+    monday = D(2025, 12, 29)
+    backlogs = {1: [5.0], 2: [0.0, None, 7.0], 3: [0.0, 0.0, 1.0, 2.0, 3.0, 4.0], 4: [0.0]}
+    rows = [
+        {"site_id": site, "day": monday + dt.timedelta(days=i), "production_kg": 10.0, "backlog_kg": b, "harvesters": 1}
+        for site, values in backlogs.items()
+        for i, b in enumerate(values)
+    ]
+    rows.append({"site_id": 5, "day": monday, "production_kg": 0.0, "backlog_kg": 0.0, "harvesters": 3})
+    got = {r.site_id: (r.week_start, r.visit_rank) for r in rep.site_ranking(_timeline(spark, rows)).collect()}
+    assert got == {1: (monday, 1), 2: (monday, 2), 3: (monday, 2), 4: (monday, 4)}
+
+
 def test_rain_bands(spark):
     rain = [None, 0.0, 0.5, 10.0, 10.5, 30.0, 45.0]
     rows = [{"site_id": 1, "day": D(2026, 1, i + 1), "production_kg": 100.0 * (i + 1), "harvesters": 1, "rain_mm": r} for i, r in enumerate(rain)]

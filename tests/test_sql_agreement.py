@@ -64,6 +64,7 @@ CASES = [
     (jobs.weekly_fleet_check_job, haulage_sql.WEEKLY_FLEET_CHECK_SQL),
     (jobs.plan_accuracy_job, haulage_sql.PLAN_ACCURACY_SQL),
     (jobs.rain_impact_job, reports_sql.RAIN_IMPACT_SQL),
+    (jobs.site_ranking_job, reports_sql.SITE_RANKING_SQL),
     (jobs.pick_best_job, runs_sql.PICK_BEST_SQL),
     (jobs.model_leaderboard_job, runs_sql.MODEL_LEADERBOARD_SQL),
 ]
