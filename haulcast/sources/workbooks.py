@@ -53,7 +53,7 @@ def _text(node) -> str:
 
 
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
-    """Indexes of cell styles whose number format shows a date."""
+    """Indexes of cell styles whose number format shows a date or a time."""
     if "xl/styles.xml" not in zf.namelist():
         return set()
     root = ElementTree.fromstring(zf.read("xl/styles.xml"))
@@ -62,7 +62,7 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     if fmts is not None:
         for f in fmts:
             code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", "")).lower()
-            if any(ch in code for ch in "dy") or ("m" in code and "h" not in code and "s" not in code):
+            if any(ch in code for ch in "dyhms"):
                 custom.add(int(f.get("numFmtId")))
     xfs = root.find(f"{MAIN_NS}cellXfs")
     out = set()
@@ -94,8 +94,15 @@ def serial_to_date(serial: float, date1904: bool = False) -> dt.date:
     return epoch + dt.timedelta(days=int(serial // 1))
 
 
-def sheet_rows(data: bytes) -> list[list[object]]:
-    """Cell values of the first sheet, row by row; blank cells are ``None``, date cells ``datetime.date``."""
+class Days(float):
+    """The number of a cell that shows a date or a time: whole days and parts of a day."""
+
+
+def sheet_rows(data: bytes) -> tuple[list[list[object]], bool]:
+    """Cell values of the first sheet, row by row, and whether its dates count from 1904.
+
+    Blank cells are ``None``; cells that show a date or a time are :class:`Days`.
+    """
     zf = zipfile.ZipFile(io.BytesIO(data))
     sheet_path, date1904 = _first_sheet(zf)
     shared = []
@@ -123,20 +130,19 @@ def sheet_rows(data: bytes) -> list[list[object]]:
             elif kind == "d":
                 values[idx] = dt.date.fromisoformat(v.text[:10])
             else:
-                num = float(v.text)
-                values[idx] = serial_to_date(num, date1904) if int(c.get("s", "0")) in dates else num
+                values[idx] = (Days if int(c.get("s", "0")) in dates else float)(v.text)
         width = max(values) + 1 if values else 0
         rows.append([values.get(i) for i in range(width)])
-    return rows
+    return rows, date1904
 
 
-def _as_day(v: object) -> dt.date | None:
+def _as_day(v: object, date1904: bool) -> dt.date | None:
     if v is None or v == "":
         return None
     if isinstance(v, dt.date):
         return v
     if isinstance(v, float):
-        return serial_to_date(v)
+        return serial_to_date(v, date1904)
     return dt.date.fromisoformat(str(v).strip()[:10])
 
 
@@ -149,20 +155,29 @@ def _as_number(v: object, integer: bool) -> float | int | None:
     return int(x) if integer else x
 
 
-def parse_workbook(data: bytes, name: str) -> pd.DataFrame:
-    """The daily-log rows of one workbook; ``name`` is its file name, ``<site_id>.xlsx``."""
+def _as_hour(v: object) -> float | None:
+    """A weighing hour typed as a number or as a time of day."""
+    return round(v * 24, 6) if isinstance(v, Days) else _as_number(v, False)
+
+
+def parse_workbook(data: bytes, name: str, headers: dict[str, str] | None = None) -> pd.DataFrame:
+    """The daily-log rows of one workbook; ``name`` is its file name, ``<site_id>.xlsx``.
+
+    ``headers`` names the log column that each of the workbook's own headers stands for.
+    """
     m = re.match(r"^(-?[0-9]+)\.xlsx$", name)
     if not m:
         raise WorkbookError(f"{name}: file name is not <site_id>.xlsx")
     try:
-        rows = sheet_rows(data)
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, IndexError, ValueError) as e:
+        rows, date1904 = sheet_rows(data)
+    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, IndexError, TypeError, ValueError) as e:
         raise WorkbookError(f"{name}: not a readable workbook ({e})") from e
     header = [str(h).strip() if h is not None else "" for h in (rows[0] if rows else [])]
-    missing = [c for c in SHEET_COLUMNS if c not in header]
+    titles = {c: c for c in SHEET_COLUMNS} | {column: title for title, column in (headers or {}).items()}
+    missing = [titles[c] for c in SHEET_COLUMNS if titles[c] not in header]
     if missing:
         raise WorkbookError(f"{name}: missing required column(s) {', '.join(missing)}")
-    where = {c: header.index(c) for c in SHEET_COLUMNS}
+    where = {c: header.index(titles[c]) for c in SHEET_COLUMNS}
     out = {"site_id": [], **{c: [] for c in SHEET_COLUMNS}}
     for r in rows[1:]:
         cells = {c: (r[i] if i < len(r) else None) for c, i in where.items()}
@@ -170,10 +185,10 @@ def parse_workbook(data: bytes, name: str) -> pd.DataFrame:
             continue
         out["site_id"].append(int(m.group(1)))
         try:
-            out["day"].append(_as_day(cells["day"]))
+            out["day"].append(_as_day(cells["day"], date1904))
             for c in SHEET_COLUMNS[1:]:
-                out[c].append(_as_number(cells[c], c in INTEGER_COLUMNS))
-        except ValueError as e:
+                out[c].append(_as_hour(cells[c]) if c == "weigh_hour" else _as_number(cells[c], c in INTEGER_COLUMNS))
+        except (TypeError, ValueError) as e:
             raise WorkbookError(f"{name}: unreadable value ({e})") from e
     frame = pd.DataFrame(out, columns=["site_id", *SHEET_COLUMNS])
     for c in INTEGER_COLUMNS:
@@ -181,14 +196,18 @@ def parse_workbook(data: bytes, name: str) -> pd.DataFrame:
     return frame
 
 
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            yield parse_workbook(bytes(content), path.rsplit("/", 1)[-1])
-
+def read_workbooks(spark: SparkSession, folder: str, headers: dict[str, str] | None = None) -> DataFrame:
+    """One typed daily-log row per sheet row of every ``*.xlsx`` workbook in ``folder``.
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed daily-log row per sheet row of every ``*.xlsx`` workbook in ``folder``."""
+    Workbooks with their own headers are read with ``headers``, such as ``{"Trips/Day": "trips"}``.
+    Columns that it leaves out go by the log's names.
+    """
     ship_package(spark, haulcast)
+
+    def parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                yield parse_workbook(bytes(content), path.rsplit("/", 1)[-1], headers)
+
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-    return files.select("path", "content").mapInPandas(_parse_files, schema=DAILY_LOG_SCHEMA)
+    return files.select("path", "content").mapInPandas(parse_files, schema=DAILY_LOG_SCHEMA)

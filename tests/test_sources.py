@@ -18,7 +18,7 @@ from haulcast.schema import DAILY_LOG_SCHEMA
 HEADER = ["day", "production_kg", "backlog_kg", "harvesters", "trips", "relay_pct", "rain_mm", "weigh_hour", "kg_per_trip"]
 
 
-def _xlsx(rows, date1904=False, shared=True, header=HEADER) -> bytes:
+def _xlsx(rows, date1904=False, shared=True, header=HEADER, time_hour=False) -> bytes:
     """A minimal workbook: shared-string header, a date style, and the given rows (None = blank)."""
     strings = list(header)
 
@@ -34,7 +34,8 @@ def _xlsx(rows, date1904=False, shared=True, header=HEADER) -> bytes:
                     strings.append(v)
                 return f'<c r="{ref}" t="s"><v>{strings.index(v)}</v></c>'
             return f'<c r="{ref}" t="inlineStr"><is><t>{v}</t></is></c>'
-        return f'<c r="{ref}"><v>{v}</v></c>'
+        style = ' s="2"' if time_hour and ref[0] == "H" else ""
+        return f'<c r="{ref}"{style}><v>{v}</v></c>'
 
     cols = "ABCDEFGHI"
     body = ['<row r="1">' + "".join(cell(f"{cols[j]}1", h) for j, h in enumerate(header)) + "</row>"]
@@ -56,7 +57,7 @@ def _xlsx(rows, date1904=False, shared=True, header=HEADER) -> bytes:
         z.writestr(
             "xl/styles.xml",
             f'<styleSheet {ns}><numFmts><numFmt numFmtId="170" formatCode="dd/mm/yyyy"/></numFmts>'
-            '<cellXfs><xf numFmtId="0"/><xf numFmtId="170"/></cellXfs></styleSheet>',
+            '<cellXfs><xf numFmtId="0"/><xf numFmtId="170"/><xf numFmtId="20"/></cellXfs></styleSheet>',
         )
         z.writestr("xl/worksheets/data.xml", f"<worksheet {ns}><sheetData>{''.join(body)}</sheetData></worksheet>")
         z.writestr("xl/sharedStrings.xml", f"<sst {ns}>" + "".join(f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
@@ -80,6 +81,29 @@ def test_workbook_errors_name_the_file():
         parse_workbook(broken, "8.xlsx")
 
 
+def test_hours_shown_as_times_and_bad_cells():
+    row = [dt.date(2026, 3, 5), 10.0, 1.0, 5, 2, 3.0, 0.0, 0.5625, 5.0]
+    frame = parse_workbook(_xlsx([row], time_hour=True), "9.xlsx")
+    assert frame["weigh_hour"].tolist() == [13.5] and parse_workbook(_xlsx([row]), "9.xlsx")["weigh_hour"].tolist() == [0.5625]
+    with pytest.raises(WorkbookError, match="9.xlsx: unreadable value"):
+        parse_workbook(_xlsx([[*row[:3], "many", *row[4:]]]), "9.xlsx")
+
+
+def test_files_under_their_own_headers(spark, scratch):
+    own = ["Date", "Fruit (kg)", *HEADER[2:4], "Trips/Day", "Relay %", *HEADER[6:]]
+    headers = {"Date": "day", "Fruit (kg)": "production_kg", "Trips/Day": "trips", "Relay %": "relay_pct"}
+    row = [dt.date(2026, 3, 5), 10.0, 1.0, 5, 2, 3.0, 0.0, 12.0, 5.0]
+    with open(os.path.join(scratch, "3.xlsx"), "wb") as fh:
+        fh.write(_xlsx([row], header=own))
+    with open(os.path.join(scratch, "3.json"), "w") as fh:
+        json.dump([{"Date": "2026-03-06", "Trips/Day": 4, "Relay %": 12.5, "harvesters": 7, "note": "x"}], fh)
+    assert [tuple(r) for r in read_workbooks(spark, scratch, headers).collect()] == [(3, *row)]
+    entry = read_entry_files(spark, scratch, {k: v for k, v in headers.items() if k != "Fruit (kg)"}).first()
+    assert (entry.day, entry.trips, entry.relay_pct, entry.harvesters) == ("2026-03-06", 4, 12.5, 7)
+    with pytest.raises(WorkbookError, match="3.xlsx: missing required column.*Relay %"):
+        parse_workbook(_xlsx([row]), "3.xlsx", {"Relay %": "relay_pct"})
+
+
 def test_read_workbooks_folder(spark, scratch):
     for site, shared in ((3, True), (4, False)):
         with open(os.path.join(scratch, f"{site}.xlsx"), "wb") as fh:
