@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from haulcast.functions.dates import date_label, first_recent_day, target_day
 from haulcast.functions.status import backlog_status
 from haulcast.functions.values import number_label, to_tonnes
+from haulcast.operators import audit
 from haulcast.operators import features as feat
 from haulcast.operators import forecaster as fc
 from haulcast.operators import models as ml
@@ -160,6 +161,16 @@ def date_label_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAUL
     )
 
 
+def audit_daily_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, repeats, contradictions and implausible values of the daily log, to be corrected at the sites."""
+    return audit.audit_daily_log(daily_log(spark, folder))
+
+
+def reconcile_actuals_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Entered actuals against the daily log: days on which they disagree or that nobody has filled in yet."""
+    return audit.reconcile_actuals(current_entries(spark, folder), daily_log(spark, folder), as_of)
+
+
 # --------------------------------------------------------------------------- features
 
 

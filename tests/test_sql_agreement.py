@@ -5,7 +5,7 @@ import os
 import pytest
 
 from haulcast import jobs
-from haulcast.operators import features_sql, reports_sql, runs_sql, timeline_sql
+from haulcast.operators import audit_sql, features_sql, reports_sql, runs_sql, timeline_sql
 from haulcast.plans import haulage_sql
 from tests.frames import diff
 
@@ -24,6 +24,8 @@ CASES = [
     (jobs.build_timeline_corrected_job, timeline_sql.BUILD_TIMELINE_CORRECTED_SQL),
     (jobs.sequence_days_job, timeline_sql.SEQUENCE_DAYS_SQL),
     (jobs.date_label_job, timeline_sql.DATE_LABEL_SQL),
+    (jobs.audit_daily_log_job, audit_sql.AUDIT_DAILY_LOG_SQL),
+    (jobs.reconcile_actuals_job, audit_sql.RECONCILE_ACTUALS_SQL),
     (jobs.feature_table_job, features_sql.FEATURE_TABLE_SQL),
     (jobs.feature_table_corrected_job, features_sql.FEATURE_TABLE_CORRECTED_SQL),
     (jobs.add_lags_job, features_sql.ADD_LAGS_SQL),
