@@ -167,12 +167,16 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_weights(pages: DataFrame, most: int = LABELLED_PAGES) -> Weights:
-    """Weights from pages that mark their own article, from ``most`` of them at most, chosen by hash.
+    """Weights from pages that mark their own article, from ``most`` different ones at most, chosen by hash.
+
+    Only hashes are sorted, so no task gathers whole pages beyond those chosen.
 
     A tag costs the geometric mean of the words per tag inside and outside articles; a word of
     boilerplate costs the more, the fewer words pages have of its kind than of articles.
     """
-    labelled = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).orderBy(F.xxhash64("html")).limit(most)
+    marked = pages.select("html", F.xxhash64("html").alias("_hash")).where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
+    last = marked.select("_hash").distinct().orderBy("_hash").limit(most).agg(F.max("_hash")).first()[0]
+    labelled = marked.where(F.col("_hash") <= F.lit(last).cast("long")).dropDuplicates(["_hash"]).select("html")
     counts = labelled.mapInArrow(count_words, "kind string, words long, tags long").groupBy("kind").agg(F.sum("words"), F.sum("tags")).collect()
     found = {kind: (words, tags) for kind, words, tags in counts}
     words, tags = found.pop("article", (0, 0))
