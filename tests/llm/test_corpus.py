@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,8 +120,21 @@ def test_language_scores_match_counts_and_sum_to_one(docs):
     want = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in [*words(ROWS[2][1]), b"\n"])
     mine = next(r for r in got if r.doc_id == 3)
     assert (mine.n_tokens, mine.n_known, mine.train_tokens) == (62, 61, total) and mine.base_score == pytest.approx(want)
-    levels = [(np.array([97, 98], np.uint64), np.array([5, 2]))] + [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * context_tree.DEPTH
-    assert (10 ** context_tree.weigh(levels).log10(np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1)
+    seen = np.where(np.arange(256) == 97, 5, np.where(np.arange(256) == 98, 2, 0))
+    for before in (0, 1):
+        keys = np.arange(256) << 8 * context_tree.DEPTH | before
+        asked = [context_tree.packed(0, keys, seen * (before == 0), 4), context_tree.packed(1, keys ^ before, seen, 4)]
+        found = context_tree.gram_logs(docs.sparkSession.createDataFrame(pa.Table.from_batches(asked))).collect()
+        assert sum((10.0 ** np.frombuffer(r.logs, np.float32)).sum() for r in found if r.block == 0) == pytest.approx(1)
+
+
+def test_language_scores_keep_rare_contexts_of_large_corpora(spark):
+    texts.prepare(spark)
+    letters = np.random.default_rng(3).integers(97, 123, (2, 500_000), dtype=np.uint8)
+    common, rare = letters[0].tobytes().decode(), letters[1, :300].tobytes().decode()
+    rows = [*((k, common) for k in range(6)), *((k, rare) for k in range(6, 10))]  # made-up texts
+    got = context_tree.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") != 9).where("doc_id = 9").first()
+    assert got.score / len(rare) > -0.8
 
 
 def test_archives_give_back_every_page(spark, scratch):
