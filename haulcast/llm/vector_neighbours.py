@@ -4,7 +4,8 @@ Each pass gives every vector a key of concatenated random hashes, the sides of r
 it lies on, and sorts by it.  Similar vectors tend to share the first hashes and come to lie close
 together, where each is compared with the next ``WINDOW`` ones.  Links found in any pass join into
 components.  Within a component all members are then compared, in cells of bounded size, so links
-are counted whole even where many near copies crowd more than a window.
+are counted whole even where many near copies crowd more than a window.  The more vectors there are,
+the more hashes a pair must share to come close, so the number of passes grows with the table.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from haulcast.session import work_dir
 
 #: Cosine from which two vectors are linked.
 LEAST_COSINE = 0.9
-#: Passes, following vectors compared in each, and hashes in a key.
+#: Passes at least, following vectors compared in each, and hashes in a key.
 PASSES, WINDOW, HASHES = 32, 96, 63
+#: Chance that all passes miss a pair of just ``LEAST_COSINE`` among evenly spread vectors.
+MISSED = 1e-4
 SEED = 11
 #: Members of a component that are compared at once.
 BLOCK = 1000
@@ -44,14 +47,22 @@ def _by_width(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(widths == width))
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def passes_for(rows: int) -> int:
+    """Passes that keep the chance to miss a pair at ``MISSED`` among this many distinct vectors."""
+    shared = np.log2(max(rows / WINDOW, 2))  # hashes after which a window holds all that share them
+    found = (1 - np.arccos(LEAST_COSINE) / np.pi) ** shared
+    return max(PASSES, int(np.ceil(np.log(MISSED) / np.log1p(-found))))
+
+
+def _keys(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in _by_width(batch, "embedding") if len(batch) else ():
             vectors = _unit(part.column("embedding"))
-            planes = np.random.default_rng(SEED).normal(size=(vectors.shape[1], PASSES * HASHES))
-            sides = (vectors @ planes > 0).reshape(len(vectors), PASSES, HASHES)
-            keys = (sides @ (1 << np.arange(HASHES - 1, -1, -1, dtype=np.int64))).ravel()
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(keys) + 1, PASSES, dtype=np.int32)), pa.array(keys))
+            keys = np.empty((len(vectors), passes), np.int64)
+            for k in range(passes):
+                planes = np.random.default_rng([SEED, k]).normal(size=(vectors.shape[1], HASHES))
+                keys[:, k] = (vectors @ planes > 0) @ (1 << np.arange(HASHES - 1, -1, -1, dtype=np.int64))
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, passes, dtype=np.int32)), pa.array(keys.ravel()))
             yield part.append_column("keys", lists)
 
 
@@ -63,7 +74,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         rows = pa.Table.from_batches([batch])
         rows = rows if held is None else pa.concat_tables([held, rows])
-        kinds = rows.column("width").to_numpy() * PASSES + rows.column("pass").to_numpy()
+        kinds = rows.column("width").to_numpy().astype(np.int64) << 32 | rows.column("pass").to_numpy()
         ids = rows.column("vec_id").to_numpy()
         for kind in np.unique(kinds):
             own = np.flatnonzero(kinds == kind)
@@ -97,7 +108,8 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     rows.where(fit).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).write.parquet(path := work_dir(spark, "distinct-vectors"))
     distinct = spark.read.parquet(path)
     kind = vectors.schema["embedding"].dataType.simpleString()
-    keyed = distinct.select("vec_id", "embedding").mapInArrow(_keys, f"vec_id long, embedding {kind}, keys array<long>")
+    passes_needed = passes_for(distinct.count())
+    keyed = distinct.select("vec_id", "embedding").mapInArrow(lambda batches: _keys(batches, passes_needed), f"vec_id long, embedding {kind}, keys array<long>")
     passes = keyed.select("vec_id", "embedding", F.size("embedding").alias("width"), F.posexplode("keys").alias("pass", "key"))
     links = passes.repartitionByRange("width", "pass", "key").sortWithinPartitions("width", "pass", "key", "vec_id").mapInArrow(lambda batches: joined_links(_neighbours(batches)), "a long, b long")
     groups = connected_components(links).withColumnRenamed("node", "vec_id").checkpoint()

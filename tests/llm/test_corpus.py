@@ -102,6 +102,13 @@ def test_vectors_link_by_cosine(spark):
     assert got == {1: (3, 1), 2: (3, 1), 3: (3, 1), 8: (3, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (0, 7), 9: (0, 9), 10: (0, 10)}
 
 
+def test_vector_passes_find_pairs_in_tables_of_any_size():
+    same_side = 1 - math.acos(0.9) / math.pi
+    for rows in (1, 10**5, 10**7, 10**9):
+        together = same_side ** max(0, math.log2(rows / vector_neighbours.WINDOW))
+        assert (1 - together) ** vector_neighbours.passes_for(rows) <= 1e-4
+
+
 def test_fingerprints_follow_the_next_document(spark):
     texts.prepare(spark)
     rows = [(3, "abcdefgh" * 9), (1, "été à la mer " * 5), (2, None), (7, "x")]
