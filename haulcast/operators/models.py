@@ -39,8 +39,9 @@ class ModelSettings:
     boosted_rate: float = 0.05
     boosted_depth: int = 6
     seed: int = 42
-    # Part of the result for tree models: raise it with the table, some 500,000 rows each.
+    # Part of the result for tree models: at least so many partitions, and more for tables with more rows than these hold.
     partitions: int = 4
+    partition_rows: int = 500_000
     features: list[str] = field(default_factory=lambda: list(FEATURES))
 
 
@@ -229,13 +230,14 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def prepared(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Training rows dealt out by site and day to ``settings.partitions`` sorted partitions.
+    """Training rows dealt out by site and day to sorted partitions, whose number follows the rows alone.
 
     Tree learners draw samples and split candidates by partition, so equal rows
     give equal models only if they lie alike, whatever the cores or the input's order.
     """
     order = [*KEYS, "day", F.xxhash64(*settings.features)]
-    return rows.repartition(settings.partitions, *KEYS, "day").sortWithinPartitions(*order)
+    partitions = max(settings.partitions, math.ceil(rows.count() / settings.partition_rows))
+    return rows.repartition(partitions, *KEYS, "day").sortWithinPartitions(*order)
 
 
 def fit_all(

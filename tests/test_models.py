@@ -170,3 +170,9 @@ def test_backtest_scores_held_out_rows(spark, scratch):
         assert got[site].mean_abs_error_kg == pytest.approx((group["f"] - group["production_kg"]).abs().mean(), rel=1e-9)
     empty = {r.site_id: r for r in backtest(None, held).collect()}
     assert all(r.mean_abs_error_kg is None and r.days > 0 for r in empty.values())
+
+
+def test_training_partitions_follow_the_rows(spark):
+    rows = spark.range(100).selectExpr(*(f"id AS {k}" for k in ml.KEYS), "id AS day", "id AS x")
+    counts = [ml.prepared(rows.limit(n), ml.ModelSettings(partition_rows=10, features=["x"])).rdd.getNumPartitions() for n in (30, 100)]
+    assert counts == [4, 10]
