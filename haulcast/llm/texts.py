@@ -18,7 +18,7 @@ import haulcast
 from haulcast.session import ensure_checkpoint_dir, ship_package
 
 #: Text bytes handled at once; a longer text is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 #: Rows and bytes of one Arrow batch sent to a Python worker.
 BATCH_ROWS, BATCH_BYTES = 2000, 8 << 20
 
