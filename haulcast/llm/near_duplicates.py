@@ -26,6 +26,9 @@ from haulcast.session import work_dir
 SHINGLE, PERCENT = 5, 75
 #: A pair with exactly that share meets in a band with a chance of 0.999999.
 SLOTS, BANDS, ROWS = 256, 51, 5
+#: The order in which slots go into bands.  A small set's slots that are near each other tend to hold
+#: the same shingle, so neighbours must not fill a band.
+SLOT_ORDER = np.random.default_rng(8).permutation(SLOTS)
 #: Pivots of each band group.
 PIVOTS = 6
 #: Signatures that agree in fewer slots belong to no link: 5.5 standard deviations below the limit.
@@ -41,13 +44,14 @@ def signatures(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     sets = len(firsts) - 1
     best = np.full(sets * SLOTS, 0xFFFFFFFF, np.uint32)
     base = np.repeat(np.arange(sets) * SLOTS, np.diff(firsts))
-    slot, stride = hashes & np.uint64(SLOTS - 1), hashes >> np.uint64(8) | np.uint64(1)
+    # Odd strides that change by a multiple of four visit every slot once.
+    slot, stride, turn = hashes & np.uint64(SLOTS - 1), hashes >> np.uint64(8) | np.uint64(1), hashes >> np.uint64(16) & ~np.uint64(3)
     for rank in range(SLOTS):
         draw = texts.mix(hashes + np.uint64(rank)) >> np.uint64(40) | np.uint64(rank << 24)
         np.minimum.at(best, base + (slot & np.uint64(SLOTS - 1)).astype(np.int64), draw.astype(np.uint32))
         open_sets = (best.reshape(sets, SLOTS) >> 24).max(axis=1) > rank
         left = open_sets[base // SLOTS]
-        hashes, base, slot, stride = hashes[left], base[left], slot[left] + stride[left], stride[left]
+        hashes, base, slot, stride, turn = hashes[left], base[left], slot[left] + stride[left], stride[left] + turn[left], turn[left]
         if not len(hashes):
             break
     return best.reshape(sets, SLOTS)
@@ -57,7 +61,7 @@ def bands(signature: np.ndarray) -> np.ndarray:
     """A hash of each band of each signature."""
     keys = np.zeros((len(signature), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
-        keys = texts.mix(keys + signature[:, k : ROWS * BANDS : ROWS])
+        keys = texts.mix(keys + signature[:, SLOT_ORDER[k : ROWS * BANDS : ROWS]])
     return keys
 
 
@@ -178,7 +182,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Words are compared without regard to the case of A-Z.  Documents of fewer than five words are
     one shingle.  Those without words, null texts and null ids are linked with nothing and kept.  The
-    component's id is its smallest ``doc_id``, whose rows are kept.  Repeated rows each keep a row.
+    component's id is its smallest ``doc_id``, whose rows are kept.  Repeated rows each keep a row, an empty table gives an empty one, and other
+    columns are not read.
     """
     sketches = _stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sketch, "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>"), "sketches")
     firsts = _stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("d1", "d2", "n_shingles").agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("d1", "d2", "n_shingles", "first.*"), "distinct-sets")

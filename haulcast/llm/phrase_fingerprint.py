@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from haulcast.llm import texts
 
@@ -88,13 +89,14 @@ def in_order(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))).alias("place"))
     runs = int(min(MOST_RUNS, max(1, docs.count() // RUN_ROWS)))
     borders = keyed.where("doc_id is not null").agg(F.percentile_approx("place", [k / runs for k in range(1, runs)] or [0.5], 10 * MOST_RUNS)).first()[0] or [0.0]
-    parts = Bucketizer(splits=[float("-inf"), *sorted(set(borders)), float("inf")], inputCol="place", outputCol="run").transform(keyed)
-    firsts = sorted(tuple(r) for r in parts.groupBy("run").agg(F.min("place")).collect())
-    follow = [(first, run) for (run, _), (_, first) in pairwise([*firsts, *firsts[:1]])]
-    guests = F.broadcast(docs.sparkSession.createDataFrame(follow, "first double, before double"))
+    parts = Bucketizer(splits=[float("-inf"), *sorted(set(borders)), float("inf")], inputCol="place", outputCol="run").transform(keyed).drop("place")
+    # Doubles place ids near the borders of runs only; the ids themselves decide which comes first.
+    firsts = parts.groupBy("run").agg(F.min("doc_id").alias("first"), F.max(F.col("doc_id").isNull()).alias("unnamed")).orderBy("run").collect()
+    follow = [(None if after.unnamed else after["first"], before.run) for before, after in pairwise([*firsts, *firsts[:1]])]
+    guests = F.broadcast(docs.sparkSession.createDataFrame(follow, StructType([StructField("first", docs.schema["doc_id"].dataType), StructField("before", DoubleType())])))
     places = F.array_compact(F.array(F.struct("run", F.lit(False).alias("guest")), F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("run"), F.lit(True).alias("guest")))))
-    spread = parts.join(guests, F.col("place") == F.col("first"), "left").select("doc_id", "text", "place", F.inline(places))
-    return spread.repartition("run").sortWithinPartitions("run", "guest", "place", F.xxhash64("text")).drop("place")
+    spread = parts.join(guests, F.col("doc_id").eqNullSafe(F.col("first")), "left").select("doc_id", "text", F.inline(places))
+    return spread.repartition("run").sortWithinPartitions("run", "guest", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
 
 
 def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
@@ -102,7 +104,8 @@ def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
 
     The edited text has the last quarter of the code points replaced by the beginning of the next
     document (by ascending ``doc_id``; after the last comes the first).  A null text counts as empty.
-    Repeated rows follow each other; a single document is its own next.  Other columns are not read.
+    Repeated rows follow each other, and a single document is its own next.  An empty table gives an
+    empty one.  Other columns are not read.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,11 @@
 """Text quality from random-indexing word vectors and a small neural network.
 
 Every word gives two terms: the word itself, and its form (case, punctuation, whether it repeats
-the word before).  A term's vector is the sum of fixed random vectors of the terms near it in a
-sample of labelled documents.  A document is the mean of its terms' vectors; a network with one
-hidden layer turns that into a probability, calibrated by one temperature on documents set aside.
-Only the sample, at most ``SAMPLE`` documents, is read to the driver; every document is scored whole.
+the word before).  A term's vector is the sum of fixed random vectors of the terms near it in all
+documents, which tasks add up for their texts and Spark over all tasks.  A document is the mean of its
+terms' vectors; a network with one hidden layer turns that into a probability, calibrated by one
+temperature on documents set aside.  The network learns from ``SAMPLE`` labelled documents at most.
+Only term vectors, the sample's means and its labels reach the driver; every document is scored whole.
 """
 
 from __future__ import annotations
@@ -25,11 +26,11 @@ from haulcast.llm.context_tree import remainder
 SAMPLE = 5000
 #: Rows of the vector table for words and for forms, and the vectors' length.
 WORDS, FORMS, WIDTH = 1 << 16, 1 << 12, 48
+#: Blocks in which tasks hand on what they add to the vector table.
+BLOCKS = 256
 #: Neighbours on each side that shape a term's vector.
 REACH = 2
 HIDDEN, STEPS, SEED = 32, 400, 5
-#: Text bytes pooled at once.
-POOL_BYTES = 1 << 19
 
 _KIND = np.arange(256, dtype=np.uint64)  # punctuation counts as itself, letters and digits by kind
 for _kind, _span in ((0, range(128, 256)), (1, range(65, 91)), (2, range(97, 123)), (3, range(48, 58))):
@@ -53,25 +54,64 @@ def terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def index_vectors() -> np.ndarray:
     """Fixed random vectors of all terms, mostly zeros."""
-    return np.random.default_rng(SEED).choice(np.array([-1, 0, 0, 0, 0, 1], np.float32), (WORDS + FORMS, WIDTH))
+    return np.random.default_rng(SEED).choice(np.array([-1, 0, 0, 0, 0, 1], np.int8), (WORDS + FORMS, WIDTH))
 
 
-def term_vectors(found: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Vectors of all terms from their neighbours, of length 1; terms that did not occur are 0."""
-    index, vectors = index_vectors(), np.zeros((WORDS + FORMS, WIDTH), np.float32)
+def near_sums(index: np.ndarray, found: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Terms and what the texts' words add to their vectors.
+
+    A word gets the forms of the words up to ``REACH`` away and its own; a form gets these words and
+    the others' forms.
+    """
+    if not len(found):
+        return
     text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-    for gap in range(REACH + 1):
-        near = text[gap:] == text[: len(text) - gap]
-        a, b = found[gap:][near], found[: len(found) - gap][near]
-        for left, right in ((a[:, 0], b[:, 1]), (b[:, 0], a[:, 1]), (a[:, 1], b[:, 0]), (b[:, 1], a[:, 0]), *(((a[:, 1], b[:, 1]), (b[:, 1], a[:, 1])) if gap else ())):
-            pairs, counts = np.unique(left * (WORDS + FORMS) + right, return_counts=True)
-            target = pairs // (WORDS + FORMS)
-            heads = np.flatnonzero(np.append(True, target[1:] != target[:-1])) if len(target) else target
-            for part in np.array_split(np.arange(len(heads)), max(1, len(pairs) // 200_000)):
-                if len(part):
-                    end = heads[part[-1] + 1] if part[-1] + 1 < len(heads) else len(pairs)
-                    span = slice(heads[part[0]], end)
-                    vectors[target[heads[part]]] += np.add.reduceat(index[pairs[span] % (WORDS + FORMS)] * counts[span, None].astype(np.float32), heads[part] - heads[part[0]])
+    own = index[found[:, 1]]
+    words, forms = index[found[:, 0]], own.copy()
+    near = [words.copy(), forms]
+    for gap in range(1, REACH + 1):
+        same = (text[gap:] == text[:-gap])[:, None]
+        for sums, values in zip(near, (words, own), strict=True):
+            sums[gap:] += values[:-gap] * same
+            sums[:-gap] += values[gap:] * same
+    for column, values in ((found[:, 0], forms), (found[:, 1], near[0] + forms - own)):
+        order = np.argsort(column, kind="stable")
+        heads = np.flatnonzero(np.diff(column[order], prepend=-1))
+        yield column[order[heads]], np.add.reduceat(values[order], heads, dtype=np.int64)
+
+
+def _block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a task's texts add to the table of term vectors, in blocks of its rows."""
+    index, sums = index_vectors(), np.zeros((WORDS + FORMS, WIDTH), np.int64)
+    for batch in texts.slices(batches):
+        for rows, values in near_sums(index, *terms(batch.column("text"))):
+            sums[rows] += values
+    for block, part in enumerate(np.split(sums, BLOCKS)):
+        if part.any():
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part.tobytes()], pa.binary())], names=["block", "sums"])
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each block over all tasks, from batches sorted by ``block``."""
+    current, sums = None, 0
+    for batch in batches:
+        for block, part in zip(batch.column("block").to_pylist(), batch.column("sums"), strict=True):
+            if block != current and current is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([current]), pa.array([sums.tobytes()], pa.binary())], names=["block", "sums"])
+            values = np.frombuffer(part.as_buffer(), np.int64)
+            current, sums = block, values + (sums if block == current else 0)
+    if current is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([current]), pa.array([sums.tobytes()], pa.binary())], names=["block", "sums"])
+
+
+def term_vectors(docs: DataFrame) -> np.ndarray:
+    """Vectors of all terms from their neighbours in the texts of ``docs``, of length 1; terms that did not occur are 0."""
+    kind = "block long, sums binary"
+    found = docs.select("text").mapInArrow(_block_sums, kind).repartition("block").sortWithinPartitions("block").mapInArrow(_whole_blocks, kind).toArrow()
+    vectors = np.zeros((BLOCKS, (WORDS + FORMS) // BLOCKS * WIDTH), np.float32)
+    for block, part in zip(found.column("block").to_pylist(), found.column("sums"), strict=True):
+        vectors[block] = np.frombuffer(part.as_buffer(), np.int64)
+    vectors = vectors.reshape(-1, WIDTH)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -122,17 +162,25 @@ def _fit(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
 def learn(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Classifier:
     """A classifier from ``labels`` (``doc_id``, ``quality`` 1 or 0) and the texts of ``docs``.
 
-    At most ``most`` labelled documents are used, whatever the tables' sizes.  Null labels, keys and
-    texts are left out.  With labels of one kind only, every text gets about that label's frequency.
+    All texts shape the term vectors; at most ``most`` labelled documents train the network.  Null
+    labels, keys and texts are left out of those, and of texts with one id the first in order is read.
+    With labels of one kind only, every text gets about that label's frequency; without labels, one half.
     """
+    spark = docs.sparkSession
     chosen = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(most).select("text", "quality").toArrow()
+    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("quality").alias("quality"))
+    vectors = term_vectors(docs)
+    shared = spark.sparkContext.broadcast(vectors)
+
+    def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches):
+            means = pool(shared.value, *terms(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.FixedSizeListArray.from_arrays(pa.array(means.ravel()), 2 * WIDTH).cast(pa.list_(pa.float32()))], names=["doc_id", "quality", "means"])
+
+    kinds = ", ".join(f"{c} {sample.schema[c].dataType.simpleString()}" for c in ("doc_id", "quality"))
+    rows = sample.select("doc_id", "quality", "text").mapInArrow(pooled, f"{kinds}, means array<float>").toArrow().sort_by("doc_id")
     y = rows.column("quality").to_numpy().astype(np.float64)
-    parts = [terms(part.column("text")) for part in texts.slices(rows.select(["text"]).to_batches(), limit=POOL_BYTES)]
-    found = np.concatenate([np.zeros((0, 2), np.int64), *(f for f, _ in parts)])
-    firsts = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(f) for _, f in parts)])))
-    vectors = term_vectors(found, firsts)
-    means = np.concatenate([np.zeros((0, 2 * WIDTH), np.float32), *(pool(vectors, *part) for part in parts)])
+    means = rows.column("means").combine_chunks().flatten().to_numpy().reshape(-1, 2 * WIDTH)
     if not len(y):
         return Classifier(vectors, np.zeros(2 * WIDTH), np.ones(2 * WIDTH), [np.zeros((2 * WIDTH, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(())])
     model = Classifier(vectors, means.mean(0), means.std(0) + 1e-3, [])
@@ -149,18 +197,30 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Classifier:
 def score(docs: DataFrame, model: Classifier) -> DataFrame:
     """``docs`` with ``score``, the probability of good quality, as the last column.
 
-    A null text counts as empty, which has a score too.  A column named ``score`` is replaced.
+    A null or empty text has a score too, repeated rows and null keys keep theirs, and an empty table
+    gives an empty one.  A column named ``score`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("score")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.slices(batches, limit=POOL_BYTES):
+        for batch in texts.slices(batches):
             yield batch.append_column("score", pa.array(shared.value.probabilities(batch.column("text"))))
 
     return docs.mapInArrow(apply, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
 
 
+def keep_good(docs: DataFrame, model: Classifier, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose texts score ``least`` or more, with all their columns as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches):
+            yield batch.filter(pa.array(shared.value.probabilities(batch.column("text")) >= least))
+
+    return docs.mapInArrow(apply, docs.schema)
+
+
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document; a third of the keys is held out of training."""
     texts.prepare(spark)

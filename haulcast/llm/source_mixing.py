@@ -53,11 +53,12 @@ def poisson_steps(rate: Column) -> Column:
     return F.when(rate > 0, grow["sums"]).otherwise(F.array(F.lit(1.0)))
 
 
-def mix(docs: DataFrame, targets: dict[str | None, float] | None = None, size: float = 1.0, seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, targets: dict[str | None, float] | None = None, size: float = 1.0, seed: int = SEED, number: str = "copy") -> DataFrame:
     """``docs`` with each row repeated 0, 1 or more times, in an order shuffled over all partitions.
 
-    Adds ``copy``, counting from 1, after the columns of ``docs``; a column of that name is
-    replaced.  Equal rows are repeated alike.  An empty table stays empty.
+    Adds the column that ``number`` names after those of ``docs``, counting a row's copies from 1; a
+    column of that name is replaced.  A null source is a source too, a null text counts as empty,
+    equal rows are repeated alike, and an empty table stays empty.
     """
     rates = repetition_rates(docs, targets, size)
     steps = rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")).checkpoint()
@@ -65,13 +66,13 @@ def mix(docs: DataFrame, targets: dict[str | None, float] | None = None, size: f
         steps = F.broadcast(steps)
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
     repeated = (
-        docs.drop("copy")
+        docs.drop(number)
         .withColumn("_drawn", drawn)
         .join(steps, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_times", F.size(F.filter("_steps", lambda p: p <= F.col("_drawn"))))
     )
-    copies = repeated.where("_times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_source", "_steps", "_times", "_drawn")
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy")
+    copies = repeated.where("_times > 0").withColumn(number, F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_source", "_steps", "_times", "_drawn")
+    place = F.xxhash64(F.lit(seed + 1), "doc_id", "text", number)
     return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
 
 

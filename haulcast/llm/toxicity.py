@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from haulcast.llm import texts
 from haulcast.llm.context_tree import remainder
+from haulcast.session import work_dir
 
 #: Documents of each label to learn from, at most, chosen by a hash of their key, and bytes in each of them, at most.
 SAMPLE, SAMPLE_BYTES = 4000, 20_000
@@ -83,65 +84,74 @@ class ToxicityModel:
         return chances(evidence), text, places
 
 
-def fit(terms: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights from ``terms`` of ``sentence``, each in a ``document``, and the documents' labels."""
-    weights = np.zeros(ROWS, np.float32)
-    owner = document[sentence]
-    pairs = np.unique(terms * len(toxic) + owner)
-    counts = np.stack([np.bincount(pairs // len(toxic), toxic[pairs % len(toxic)] == label, ROWS) for label in (0, 1)])
-    odds = np.log((counts[1] + 0.5) / (np.sum(toxic == 1) + 1) * (np.sum(toxic == 0) + 1) / (counts[0] + 0.5))
-    used = np.flatnonzero((counts.sum(axis=0) >= LEAST_DOCS) & (odds >= LEAST_ODDS))
-    if not len(used) or toxic.all() or not toxic.any():
-        return weights
-    row = np.full(ROWS, -1, np.int64)
-    row[used] = np.arange(len(used))
-    kept = row[terms] >= 0
-    terms, sentence = row[terms[kept]], sentence[kept]
-    w, kinds, first, second = odds[used], toxic > 0, np.zeros(len(used)), np.zeros(len(used))
+def fit(terms: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Weights of ``terms``, numbered from 0, in ``sentence``, each in a ``document``, from the documents' labels.
+
+    ``start`` is what the weights start from.
+    """
+    w, kinds, first, second = start, toxic > 0, np.zeros(len(start)), np.zeros(len(start))
     for step in range(1, STEPS + 1):
         evidence = np.bincount(sentence, w[terms], len(document))
         score = np.clip(noisy_or(chances(evidence), document, len(toxic)), 1e-3, 1)
         blame = np.where(kinds, (1 - score) / score, -1.0)[document] / (1 + np.exp(EVEN - np.clip(evidence, -40, 40)))
-        slope = np.bincount(terms, blame[sentence], len(used)) / len(toxic)
+        slope = np.bincount(terms, blame[sentence], len(w)) / len(toxic)
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
-        w = w + RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-5)
-        w = np.maximum(w - RATE * PULL / (np.sqrt(second / (1 - 0.99**step)) + 1e-5), 0)
-    weights[used] = w
-    return weights
+        reach = RATE / (np.sqrt(second / (1 - 0.99**step)) + 1e-5)
+        w = np.maximum(w + reach * (first / (1 - 0.9**step) - PULL), 0)
+    return w
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each labelled text's terms, and how many of them each of its sentences has."""
+    for batch in texts.slices(batches):
+        terms, heads, text, _ = sentence_terms(batch.column("text"))
+        sizes = np.diff(np.append(heads, len(terms))) * terms.shape[1]
+        cuts = [np.append(0, np.cumsum(np.bincount(text, x, len(batch)))).astype(np.int32) for x in (sizes, np.ones(len(text)))]
+        lists = [pa.ListArray.from_arrays(pa.array(c), pa.array(v.astype(np.int32))) for c, v in zip(cuts, (terms.ravel(), sizes), strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), *lists], names=["toxic", "terms", "sizes"])
 
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = SAMPLE, most_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
     """A model from ``labels`` (``doc_id``, ``toxic`` 1 or 0) and the texts of ``docs``.
 
     It learns from ``most`` documents of each label at most, none of them over ``most_bytes``; only
-    their terms reach the driver.  Null labels, keys and texts are left out, and an id with both
-    labels counts as toxic.  Without documents of both labels nothing is toxic.
+    terms that tell the labels apart reach the driver.  Null labels, keys and texts are left out, an id with
+    both labels counts as toxic, and of texts with one id the first in order is read.  Without
+    documents of both labels nothing is toxic.
     """
+    spark = docs.sparkSession
+    weights = np.zeros(ROWS, np.float32)
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
-    rows = docs.where("text is not null").where(F.octet_length("text") <= most_bytes).select("doc_id", "text").join(known, "doc_id")
-    chosen = None
-    for label in (0, 1):
-        part = rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(most)
-        chosen = part if chosen is None else chosen.union(part)
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.slices(batches):
-            terms, heads, text, _ = sentence_terms(batch.column("text"))
-            sizes = np.diff(np.append(heads, len(terms)))
-            owners = np.bincount(text, minlength=len(batch))
-            words = np.bincount(text, sizes, len(batch)).astype(np.int64)
-            cuts = [np.append(0, np.cumsum(x)).astype(np.int32) for x in (words * terms.shape[1], owners)]
-            lists = [pa.ListArray.from_arrays(pa.array(c), pa.array(v.astype(np.int32))) for c, v in zip(cuts, (terms.ravel(), sizes), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *lists], names=["toxic", "terms", "sizes"])
-
-    found = chosen.select("text", "toxic").mapInArrow(extract, "toxic int, terms array<int>, sizes array<int>").toArrow().combine_chunks()
-    if not len(found):
-        return ToxicityModel(np.zeros(ROWS, np.float32))
-    terms, sizes = (found.column(c).combine_chunks() for c in ("terms", "sizes"))
-    document = np.repeat(np.arange(len(found)), sizes.value_lengths().to_numpy())
-    width = 1 + len(BEGINNINGS)
-    sentence = np.repeat(np.arange(len(document)), sizes.flatten().to_numpy().astype(np.int64) * width)
-    return ToxicityModel(fit(terms.flatten().to_numpy().astype(np.int64), sentence, document, found.column("toxic").to_numpy()))
+    clean, bad = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label in (0, 1))
+    short = docs.where(F.octet_length("text") <= most_bytes).select("doc_id", "text").join(F.broadcast(clean.union(bad)), "doc_id")
+    chosen = short.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
+    chosen.select("text", "toxic").mapInArrow(_extract, "toxic int, terms array<int>, sizes array<int>").write.parquet(path := work_dir(spark, "toxicity-terms"))
+    rows = spark.read.parquet(path)
+    sizes = dict(rows.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
+        return ToxicityModel(weights)
+    having = rows.select("toxic", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    odds = F.log((F.col("bad") + 0.5) / (F.col("n") - F.col("bad") + 0.5) * ((sizes[0] + 1) / (sizes[1] + 1)))
+    telling = having.where(F.col("n") >= LEAST_DOCS).select("term", odds.alias("odds")).where(F.col("odds") >= LEAST_ODDS).toArrow()
+    used, start = (telling.column(c).to_numpy() for c in ("term", "odds"))
+    number = np.full(ROWS, -1, np.int32)
+    number[used] = np.arange(len(used))
+    shared = spark.sparkContext.broadcast(number)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for toxic, terms, lengths in zip(*(batch.column(c) for c in ("toxic", "terms", "sizes")), strict=True):
+                found = shared.value[terms.values.to_numpy()]
+                sentence = np.repeat(np.arange(len(lengths)), lengths.values.to_numpy())[found >= 0]
+                columns = [pa.array([toxic.as_py()], pa.int32()), *(pa.array([x], pa.list_(pa.int32())) for x in (found[found >= 0], sentence.astype(np.int32)))]
+                yield pa.RecordBatch.from_arrays(columns, names=["toxic", "terms", "sentences"])
+
+    found = rows.mapInArrow(keep, "toxic int, terms array<int>, sentences array<int>").toArrow().combine_chunks()
+    terms, sentence = (found.column(c).combine_chunks() for c in ("terms", "sentences"))
+    document = np.repeat(np.arange(len(found)), terms.value_lengths().to_numpy())
+    bags, sentence = np.unique(document << 32 | sentence.flatten().to_numpy(), return_inverse=True)
+    weights[used] = fit(terms.flatten().to_numpy(), sentence, bags >> 32, found.column("toxic").to_numpy(), start)
+    return ToxicityModel(weights)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -95,6 +95,13 @@ def test_near_duplicates_of_crowded_groups_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root))
 
 
+def test_near_duplicates_find_very_short_copies(spark):
+    texts.prepare(spark)
+    made = [(2 * k + j, " ".join(f"w{k}x{i}" for i in range(7)) + " end" * j) for k in range(4000) for j in (0, 1)]  # 3 of 4 shingles in common
+    got = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in got)
+
+
 def test_vectors_link_by_cosine(spark):
     texts.prepare(spark)
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.4]), (4, [0.6, 1.0]), (5, None), (6, [0.0, 0.0]), (7, [float("nan"), 1.0]), (8, [1.0, 0.0]), (9, []), (10, [None, 1.0])]
@@ -109,17 +116,45 @@ def test_vector_passes_find_pairs_in_tables_of_any_size():
         assert (1 - together) ** vector_neighbours.passes_for(rows) <= 1e-4
 
 
+def phrases(text):
+    """The set of Lempel-Ziv phrases: each is the shortest stretch not met as a phrase before."""
+    found, start, data = set(), 0, text.encode()
+    for end in range(1, len(data) + 1):
+        if data[start:end] not in found:
+            found.add(data[start:end])
+            start = end
+    return found
+
+
+def alike(a, b):
+    return len(a & b) / len(a | b) if a | b else 1.0
+
+
 def test_fingerprints_follow_the_next_document(spark):
     texts.prepare(spark)
-    rows = [(3, "abcdefgh" * 9), (1, "été à la mer " * 5), (2, None), (7, "x")]
+    rows = [(3, "abcdefgh" * 9), (1, "été à la mer " * 5), (2, None), (7, "x"), (8, LONG), *((2**60 + k, f"text {k} " * k) for k in range(8))]
     got = {r.doc_id: r for r in phrase_fingerprint.fingerprint_neighbours(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     order = sorted((i, t or "") for i, t in rows)
     for (i, text), (_, after) in zip(order, [*order[1:], order[0]], strict=True):
         cut = len(text) // 4
         assert got[i].edited_sha256 == hashlib.sha256((text[: len(text) - cut] + after[:cut]).encode()).hexdigest()
+        assert got[i].near_next == pytest.approx(alike(phrases(text), phrases(after)), abs=0.12)
     assert phrase_fingerprint.Phrases(b"abcabcabc").grown(b"abd").ends == phrase_fingerprint.Phrases(b"abcabcabcabd").ends
 
 
+def test_fingerprints_of_many_runs_keep_the_order(spark, monkeypatch):
+    texts.prepare(spark)
+    monkeypatch.setattr(phrase_fingerprint, "RUN_ROWS", 7)
+    rows = [(2**60 + k, f"made up text {k}") for k in range(100)]
+    rows += [(None, "no id"), (5, "twice"), (5, "twice")]
+    got = phrase_fingerprint.fingerprint_neighbours(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    after = {r.doc_id: r.edited_sha256 for r in got}
+    for key, text in rows[:99]:
+        cut = len(text) // 4
+        assert after[key] == hashlib.sha256((text[: len(text) - cut] + f"made up text {key - 2**60 + 1}"[:cut]).encode()).hexdigest()
+
+
 def test_language_scores_match_counts_and_sum_to_one(docs):
     got = context_tree.score(docs, F.coalesce(F.col("doc_id") != 3, F.lit(True))).collect()
     counts = Counter(w for i, t, _ in ROWS if i != 3 for w in [*words(t), b"\n"])
