@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in stages that each write a table.
 
 A stage takes the session, the documents its predecessor kept and the folder of tables, and
-returns the documents it keeps, with their columns; the last returns pieces of sequences.
+returns the documents it keeps, with their columns; the last returns pieces of sequences.  Null
+and empty texts, null ids and sources and repeated rows pass through like others, an empty table
+gives an empty one, and columns named like those that stages compute keep their values.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, trained on all labels, finds more likely good than not."""
     texts.prepare(spark)
     model = quality_classifier.learn(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality_classifier.score(docs, model).where("score >= 0.5").select(docs.columns)
+    return quality_classifier.keep_good(docs, model)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +37,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that small sources weigh more, in random order."""
     texts.prepare(spark)
-    return source_mixing.mix(docs).select(docs.columns)
+    return source_mixing.mix(docs, number="_copy").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
