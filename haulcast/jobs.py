@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from haulcast.operators import timeline as tl
 from haulcast.plans import haulage as hp
 from haulcast.schema import DEFAULT_AS_OF, KEYS
 from haulcast.session import ensure_checkpoint_dir, is_dir, work_dir
-from haulcast.sources.bundle import load_bundle
+from haulcast.sources.bundle import Bundle, bundle_for, load_bundle
 from haulcast.sources.entry_files import read_entries_snapshot, read_entry_files, write_entries
 from haulcast.streaming.entries import BatchOutcome, EntryStore, stream_entries
 from haulcast.sources.tables import read_daily_log, read_entry_submissions, read_model_runs, read_plans, table_path
@@ -457,6 +458,15 @@ def cross_validate_job(
     return ml.cross_validation_table(spark, scores)
 
 
+def saved_bundle(spark: SparkSession, folder: str, corrected: bool, bundle_root: str | None = None) -> Bundle | None:
+    """The newest bundle under ``bundle_root``, or the folder's own, which is trained if there is none yet."""
+    bundle = load_bundle(spark, bundle_root or bundle_home(spark, folder, corrected), corrected)
+    if bundle is None and bundle_root is None:
+        retrain_forecaster_job(spark, folder, corrected)
+        bundle = load_bundle(spark, bundle_home(spark, folder, corrected), corrected)
+    return bundle
+
+
 def forecast_next_day_job(
     spark: SparkSession,
     folder: str,
@@ -469,11 +479,7 @@ def forecast_next_day_job(
     Loads the newest bundle under ``bundle_root``; without one, forecasts are NULL.
     By default it takes the folder's own bundle and trains that first if there is none yet.
     """
-    bundle = load_bundle(spark, bundle_root or bundle_home(spark, folder, corrected), corrected)
-    if bundle is None and bundle_root is None:
-        retrain_forecaster_job(spark, folder, corrected)
-        bundle = load_bundle(spark, bundle_home(spark, folder, corrected), corrected)
-    return fc.forecast(bundle, next_day_features_job(spark, folder, as_of, corrected), corrected)
+    return fc.forecast(saved_bundle(spark, folder, corrected, bundle_root), next_day_features_job(spark, folder, as_of, corrected), corrected)
 
 
 def _haulage(
@@ -506,6 +512,39 @@ def haulage_plan_corrected_job(
     return _haulage(spark, folder, as_of, True, bundle_root, out)
 
 
+def week_ahead_plan_job(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    days: int = 7,
+    bundle_root: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """The haulage plan of every site for each of the next ``days`` days, written and read back.
+
+    Days are forecast in order with the saved leakage-free model: a day's forecast, and the fruit its
+    planned trips leave behind, are the history of the days after it.  The first day is the next-day
+    plan.  Without a saved bundle one is trained and saved first; with ``bundle_root``
+    forecasts are then NULL.
+    """
+    bundle = saved_bundle(spark, folder, True, bundle_root)
+    ensure_checkpoint_dir(spark)
+    first, clean = target_day(as_of), clean_log(spark, folder)
+    known = timeline(spark, folder, corrected=True).filter(F.col("day") < F.lit(first)).select(*KEYS, "day", *feat.SERIES.values())
+    history = feat.newest_rows(known, feat.SCORING_HISTORY_ROWS).checkpoint()
+    defaults = sites(spark, folder).join(hp.default_plan(clean), KEYS, "left").join(hp.trip_capacity(clean), KEYS, "left").checkpoint()
+    week = plans(spark, folder).filter(F.col("target_day").between(F.lit(first), F.lit(first + dt.timedelta(days - 1)))).checkpoint()
+    found = []
+    for k in range(days):
+        target = first + dt.timedelta(k)
+        resolved = hp.resolve_plan(defaults, defaults.drop("capacity_kg"), week, target)
+        forecasts = fc.forecast(bundle, feat.next_day_features(resolved, history, target, corrected=True), True)
+        day = hp.haulage_plan(forecasts, defaults.select(*KEYS, "capacity_kg"), resolved).checkpoint()
+        found.append(day)
+        history = history.unionByName(day.select(*KEYS, F.col("target_day").alias("day"), F.col("forecast_kg").alias("production_kg"), F.col("expected_backlog_kg").alias("backlog_kg")))
+    return _write(reduce(DataFrame.union, found), spark, "week_ahead_plan", out)
+
+
 def forecast_backtest_job(
     spark: SparkSession,
     folder: str,
@@ -516,15 +555,30 @@ def forecast_backtest_job(
     """Held-out accuracy of the leakage-free forecaster over the recent period.
 
     A corrected-mode bundle is trained and selected only on rows before the
-    period (``as_of`` minus ``days``); its forecasts of the period's recorded
-    days up to ``as_of`` are then scored per site by mean absolute error and R-squared.
+    period (``as_of`` minus ``days``).  Each recorded day up to ``as_of`` is then forecast from what
+    was known the evening before: production and backlog of earlier days, and the day's plan or, for
+    what that lacks, medians of the time before the period.  Scored per site by mean absolute error and R-squared.
     """
     first = first_recent_day(as_of, days)
-    rows = feat.training_rows(feat.feature_table(timeline(spark, folder, corrected=True), corrected=True))
+    features = feat.feature_table(timeline(spark, folder, corrected=True), corrected=True)
     root = work_dir(spark, "backtest_bundles")
-    fc.retrain(spark, rows.filter(F.col("day") < F.lit(first)), root, corrected=True, settings=settings)
-    held_out = rows.filter((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(as_of.date())))
-    return fc.backtest(load_bundle(spark, root, True), held_out)
+    before = F.col("day") < F.lit(first)
+    fc.retrain(spark, feat.training_rows(features).filter(before), root, corrected=True, settings=settings)
+    known = hp.plans_by_day(plans(spark, folder).filter((F.col("target_day") >= F.lit(first)) & (F.to_date("planned_at") < F.col("target_day"))))
+    recorded = features.filter(~before & (F.col("day") <= F.lit(as_of.date())))
+    held_out = hp.with_planned_inputs(recorded, known, hp.default_plan(clean_log(spark, folder).filter(before)))
+    return fc.backtest(load_bundle(spark, root, True), feat.training_rows(held_out))
+
+
+def tune_forecaster_job(
+    spark: SparkSession,
+    folder: str,
+    grid: dict[str, list[float]] = ml.SEARCH_GRID,
+    settings: ml.ModelSettings = ml.DEFAULT_SETTINGS,
+    parallelism: int = 8,
+) -> DataFrame:
+    """How well each model setting of ``grid`` forecasts later days, from leakage-free features, and the best one."""
+    return ml.search_settings(training_rows_job(spark, folder, corrected=True), grid, settings, parallelism=parallelism)
 
 
 def bundle_round_trip_job(
@@ -579,13 +633,17 @@ def stream_entries_job(
     return store.current()
 
 
-def _retrain_from_store(spark: SparkSession, folder: str, bundle_root: str, corrected: bool = False):
+def _retrain_from_store(spark: SparkSession, folder: str, bundle_root: str, corrected: bool = False, settings: ml.ModelSettings = ml.DEFAULT_SETTINGS):
+    """A step that trains on the stored entries after a batch with actuals, once even if the batch is run again."""
+
     def after_batch(outcome: BatchOutcome, store: EntryStore) -> bool:
         if not outcome.has_trigger:
             return False
+        cause = f"{store.root} batch {outcome.batch_id}"
+        if bundle_for(spark, bundle_root, cause):
+            return True
         t = tl.build_timeline(clean_log(spark, folder), store.current(), corrected)
-        outcome = fc.retrain(spark, feat.training_rows(feat.feature_table(t, corrected)), bundle_root, corrected)
-        return outcome.path is not None
+        return fc.retrain(spark, feat.training_rows(feat.feature_table(t, corrected)), bundle_root, corrected, settings, cause=cause).path is not None
 
     return after_batch
 
@@ -607,14 +665,15 @@ def refresh_reports(
     bundle_root: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
 ) -> None:
-    """Write the batch's summary and plan tables.
+    """Store the batch's rows of the summary and the plan.
 
     Rows of ``sites_to_refresh`` (every site when ``None``) are recomputed from
-    the stored entries; other sites keep their rows from the previous batch,
+    the stored entries; other sites keep their rows from earlier batches,
     which stay correct because only a touched site's timeline changed.  The
     first batch computes every site.
     """
-    if not store.batches("summary", before=batch_id) or not store.batches("plan", before=batch_id):
+    tables = {name: store.report(name) for name in ("summary", "plan")}
+    if not all(table.files(batch_id - 1) for table in tables.values()):
         sites_to_refresh = None
 
     def touched(df: DataFrame) -> DataFrame:
@@ -629,12 +688,8 @@ def refresh_reports(
         "summary": rep.period_summary(rep.recent_period(t, as_of)),
         "plan": hp.haulage_plan(forecasts, hp.trip_capacity(clean), resolved),
     }
-    for kind, fresh in fresh_tables.items():
-        earlier = store.batches(kind, before=batch_id)
-        if earlier and sites_to_refresh is not None:
-            kept = spark.read.parquet(earlier[-1]).join(sites_to_refresh, KEYS, "left_anti")
-            fresh = kept.unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(store.path(kind, batch_id))
+    for name, fresh in fresh_tables.items():
+        tables[name].add(fresh.withColumn("batch", F.lit(batch_id)), batch_id)
 
 
 def refresh_outputs_job(
@@ -653,9 +708,7 @@ def refresh_outputs_job(
         refresh_reports(spark, folder, store, outcome.batch_id, None if retrained else outcome.touched_sites, bundle_root, as_of)
 
     _run_stream(spark, folder, store_root, checkpoint, after_batch=after_batch, max_files_per_trigger=max_files_per_trigger)
-    store = EntryStore(spark, store_root)
-    done = store.batches("summary")
-    return spark.read.parquet(done[-1])
+    return EntryStore(spark, store_root).report("summary").read().drop("batch")
 
 
 # --------------------------------------------------------------------------- stored entry files

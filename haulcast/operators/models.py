@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -110,11 +111,11 @@ def fold_bounds(n_days: int, n_folds: int = N_FOLDS) -> list[tuple[int, int]]:
 def with_day_index(rows: DataFrame) -> tuple[DataFrame, int]:
     """``rows`` with ``day_index``, and the number of distinct days.
 
-    The day table is bounded by the calendar span, so it is broadcast to the rows.
+    The days are bounded by the calendar span, so they are numbered on Spark's driver and sent to the rows.
     """
-    days = day_index(rows).persist()
-    n = days.count()
-    return rows.join(F.broadcast(days.drop("n_days")), "day"), n
+    days = sorted(r["day"] for r in rows.select("day").distinct().collect())
+    numbered = rows.sparkSession.createDataFrame(list(zip(days, range(len(days)), strict=True)), "day date, day_index int")
+    return rows.join(F.broadcast(numbered), "day"), len(days)
 
 
 def time_folds(rows: DataFrame, n_folds: int = N_FOLDS, keys: list[str] = KEYS) -> DataFrame:
@@ -240,6 +241,24 @@ def prepared(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> Dat
     return rows.repartition(partitions, *KEYS, "day").sortWithinPartitions(*order)
 
 
+def indexed_folds(rows: DataFrame, settings: ModelSettings, n_folds: int = N_FOLDS) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """The training rows with their day's number, stored and cached for many fits, and the folds' bounds."""
+    indexed, n_days = with_day_index(rows)
+    # Written to the shared checkpoint folder: many fits then read a short
+    # lineage, and a lost executor costs a re-read, not a rebuild of the features.
+    ensure_checkpoint_dir(indexed.sparkSession)
+    return prepared(indexed, settings).checkpoint(eager=True).persist(), fold_bounds(n_days, n_folds)
+
+
+def score_fold(indexed: DataFrame, bounds: tuple[int, int], name: str, settings: ModelSettings) -> float:
+    """R-squared on one fold's test days of a model trained on the days before them; NaN without rows."""
+    start, end = bounds
+    day = F.col("day_index")
+    model = fit(name, indexed.filter(day < start), settings)
+    r = r2_by_group(predict(model, indexed.filter((day >= start) & (day < end))), []).first()
+    return float(r["r2"]) if r is not None and r["r2"] is not None else math.nan
+
+
 def fit_all(
     rows: DataFrame,
     models: list[str] = MODEL_NAMES,
@@ -254,28 +273,13 @@ def fit_all(
     All fits are independent, so they run together from one thread pool, the
     slow boosted fits first; the indexed rows are checkpointed once for all of them.
     """
-    indexed, n_days = with_day_index(rows)
-    # Written to the shared checkpoint folder: the many fits below then read a
-    # short lineage, and a lost executor costs a re-read, not a rebuild of the features.
-    ensure_checkpoint_dir(indexed.sparkSession)
-    indexed = prepared(indexed, settings).checkpoint(eager=True).persist()
-    bounds = fold_bounds(n_days, n_folds)
-    idx = F.col("day_index")
-
-    def score(name: str, i: int) -> tuple[str, int, float]:
-        start, end = bounds[i]
-        train = indexed.filter(idx < start)
-        test = indexed.filter((idx >= start) & (idx < end))
-        model = fit(name, train, settings)
-        r = r2_by_group(predict(model, test), []).first()
-        return name, i, (float(r["r2"]) if r is not None and r["r2"] is not None else math.nan)
-
+    indexed, bounds = indexed_folds(rows, settings, n_folds)
     slow_first = sorted(models, key=lambda m: {"boosted": 0, "forest": 1}.get(m, 2))
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             refits = {m: pool.submit(fit, m, indexed, settings) for m in slow_first} if refit else {}
-            folds = [pool.submit(score, m, i) for m in slow_first for i in range(n_folds)]
-            fold_scores = [f.result() for f in folds]
+            folds = [pool.submit(score_fold, indexed, bounds[i], m, settings) for m in slow_first for i in range(n_folds)]
+            fold_scores = [(m, i, f.result()) for (m, i), f in zip(product(slow_first, range(n_folds)), folds, strict=True)]
             fitted = {m: refits[m].result() for m in models} if refit else {}
     finally:
         indexed.unpersist()
@@ -311,6 +315,50 @@ def best_model(scores: dict[str, float]) -> str | None:
     return min(usable, key=lambda mr: (-mr[1], order.get(mr[0], len(order)), mr[0]))[0]
 
 
+#: The setting that a search varies in each family, as it is called and as :class:`ModelSettings` has it.
+SEARCHED = {"ridge": ("penalty", "ridge_alpha"), "forest": ("depth", "forest_depth"), "boosted": ("depth", "boosted_depth")}
+SEARCH_GRID = {"ridge": [1.0, 10.0, 100.0], "forest": [4, 8], "boosted": [4, 6]}
+
+
+def search_settings(
+    rows: DataFrame,
+    grid: dict[str, list[float]] = SEARCH_GRID,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    min_rows: int = MIN_TRAINING_ROWS,
+    parallelism: int = 8,
+) -> DataFrame:
+    """Each candidate of ``grid`` with its mean R-squared over the time-ordered folds, and which is best.
+
+    ``grid`` has the values to try for each family.  Candidates share one stored copy of the rows, and
+    their fits run together.  Ties go to ridge, then forest, then boosted, then the smaller value.  With
+    fewer than ``min_rows`` rows nothing is fitted: scores are NULL and none is best.
+    """
+    tried = [(name, value) for name in MODEL_NAMES for value in sorted(set(grid.get(name, [])))]
+    rows = rows.persist()
+    try:
+        n = rows.count()
+        means: dict[tuple[str, float], float | None] = dict.fromkeys(tried)
+        if n >= min_rows:
+            indexed, bounds = indexed_folds(rows, settings)
+            try:
+                with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                    # The slowest fits start first.
+                    folds = {
+                        (name, value): [pool.submit(score_fold, indexed, b, name, replace(settings, **{SEARCHED[name][1]: value})) for b in bounds]
+                        for name, value in reversed(tried)
+                    }
+                    scores = {c: sum(f.result() for f in found) / len(found) for c, found in folds.items()}
+            finally:
+                indexed.unpersist()
+            means |= {c: None if math.isnan(r) else r for c, r in scores.items()}
+    finally:
+        rows.unpersist()
+    usable = [c for c in tried if means[c] is not None]
+    best = max(usable, key=lambda c: means[c]) if usable else None  # the first of equal ones
+    found = [(name, SEARCHED[name][0], float(value), means[name, value], (name, value) == best, n) for name, value in tried]
+    return rows.sparkSession.createDataFrame(found, "model string, setting string, value double, mean_r2 double, best boolean, n_rows long")
+
+
 CV_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),

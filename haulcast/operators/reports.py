@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.dates import date_label, first_recent_day
+from haulcast.functions.status import backlog_status
 from haulcast.functions.values import to_tonnes
 from haulcast.schema import CRITICAL_KG, KEYS, RECENT_DAYS, RECENT_ROWS, WARN_KG
 
@@ -193,11 +194,12 @@ def _recorded() -> Column:
 def weekly_backlog_trend(timeline: DataFrame, warn: float = WARN_KG, critical: float = CRITICAL_KG, keys: list[str] = KEYS) -> DataFrame:
     """Per site and ISO week: production, productive days, days with nothing left unhauled, and days at each alert level.
 
-    Alert levels follow the same thresholds as the day-end status; a day
-    without a backlog reading counts in ``days`` only.  A rising count of
+    Alert levels are those of the day-end status, so every recorded day with a backlog reading has
+    one; a day without a reading counts in ``days`` only.  A rising count of
     attention and critical days flags a site whose fleet falls behind.
     """
     b = F.col("backlog_kg")
+    level = backlog_status(b, warn, critical)["level"]
     productive = _productive()
     return (
         timeline.groupBy(*keys, F.expr("extract(YEAROFWEEK FROM day)").cast("int").alias("iso_year"), F.weekofyear("day").cast("int").alias("iso_week"))
@@ -206,10 +208,8 @@ def weekly_backlog_trend(timeline: DataFrame, warn: float = WARN_KG, critical: f
             F.count_if(_recorded()).alias("days"),
             F.count_if(productive).alias("productive_days"),
             F.coalesce(F.sum(F.when(productive, F.col("production_kg"))), F.lit(0.0)).alias("production_kg"),
-            F.count_if(productive & (b == 0)).alias("zero_backlog_days"),
-            F.count_if((b > 0) & (b < F.lit(float(warn)))).alias("safe_days"),
-            F.count_if((b >= F.lit(float(warn))) & (b < F.lit(float(critical)))).alias("attention_days"),
-            F.count_if(b >= F.lit(float(critical))).alias("critical_days"),
+            F.count_if(_recorded() & (level == "zero")).alias("zero_backlog_days"),
+            *(F.count_if(_recorded() & (level == name)).alias(f"{name}_days") for name in ("safe", "attention", "critical")),
             F.max(b).alias("max_backlog_kg"),
         )
     )

@@ -103,10 +103,10 @@ SELECT site_id, CAST(isoyear(day) AS INTEGER) AS iso_year, CAST(weekofyear(day)
        min(day) AS first_day, count(*) FILTER (WHERE source = 'log' OR production_kg > 0) AS days,
        count(*) FILTER (WHERE production_kg > 0) AS productive_days,
        coalesce(sum(production_kg) FILTER (WHERE production_kg > 0), 0.0) AS production_kg,
-       count(*) FILTER (WHERE production_kg > 0 AND backlog_kg = 0) AS zero_backlog_days,
-       count(*) FILTER (WHERE backlog_kg > 0 AND backlog_kg < 10000) AS safe_days,
-       count(*) FILTER (WHERE backlog_kg >= 10000 AND backlog_kg < 25000) AS attention_days,
-       count(*) FILTER (WHERE backlog_kg >= 25000) AS critical_days,
+       count(*) FILTER (WHERE (source = 'log' OR production_kg > 0) AND backlog_kg <= 0) AS zero_backlog_days,
+       count(*) FILTER (WHERE (source = 'log' OR production_kg > 0) AND backlog_kg > 0 AND backlog_kg < 10000) AS safe_days,
+       count(*) FILTER (WHERE (source = 'log' OR production_kg > 0) AND backlog_kg >= 10000 AND backlog_kg < 25000) AS attention_days,
+       count(*) FILTER (WHERE (source = 'log' OR production_kg > 0) AND backlog_kg >= 25000) AS critical_days,
        max(backlog_kg) AS max_backlog_kg
 FROM timeline GROUP BY 1, 2, 3
 """

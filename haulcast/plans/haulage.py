@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.status import backlog_status
+from haulcast.operators.timeline import adjusted_hour, rain_flag
 from haulcast.schema import CRITICAL_KG, KEYS, WARN_KG
 
 PLAN_COLUMNS = ["rain_mm", "harvesters", "trips", "relay_pct", "weigh_hour"]
@@ -161,6 +162,17 @@ def plans_by_day(plans: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     )
 
 
+def with_planned_inputs(features: DataFrame, day_plans: DataFrame, defaults: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Feature rows whose operating inputs are the day's plan, or ``defaults`` where that has none, not what was recorded."""
+    planned = day_plans.select(*keys, "day", *(F.col(c).alias(f"_plan_{c}") for c in PLAN_COLUMNS))
+    usual = defaults.select(*keys, *(F.col(c).alias(f"_usual_{c}") for c in PLAN_COLUMNS))
+    inputs = {c: F.coalesce(f"_plan_{c}", f"_usual_{c}") for c in PLAN_COLUMNS}
+    inputs["weigh_hour_adj"] = adjusted_hour(inputs.pop("weigh_hour"))
+    inputs["rain_flag"] = rain_flag(inputs["rain_mm"])
+    joined = features.join(planned, [*keys, "day"], "left").join(usual, keys, "left")
+    return joined.select(*(inputs[c].alias(c) if c in inputs else c for c in features.columns))
+
+
 def recorded() -> Column:
     """Whether a timeline row tells what happened: any log row, and entries with production above 0."""
     return (F.col("source") == "log") | F.coalesce(F.col("production_kg") > 0, F.lit(False))

@@ -62,6 +62,71 @@ def test_restart_resumes_without_loss_or_double_count(spark, scratch):
     assert store.quarantine().groupBy("seq").count().filter(F.col("count") > 1).count() == 0
 
 
+class Crash(Exception):
+    pass
+
+
+def test_a_batch_that_fails_halfway_is_finished_after_a_restart(spark, scratch, monkeypatch):
+    """Fail after each table's write in turn; every restart goes on to the same tables."""
+    from haulcast.streaming import entries
+
+    source, store_root, cp = (os.path.join(scratch, n) for n in ("src", "store", "cp"))
+    _write_batches(spark, source, [[s] for s in SUBMISSIONS])
+    write, left = entries.ChangeTable._write, {"quarantine": 2, "triggers": 3, "entries": 4}
+
+    def failing(table, changes, first, last):
+        write(table, changes, first, last)
+        name = os.path.basename(table.root)
+        left[name] -= 1
+        if left[name] == 0:
+            raise Crash(name)
+
+    monkeypatch.setattr(entries.ChangeTable, "_write", failing)
+    failures = 0
+    while True:
+        try:
+            store = _run(spark, source, store_root, cp, max_files=1)
+            break
+        except Exception:  # the stream wraps what its batch raised
+            failures += 1
+            assert failures < 9
+    assert failures == 3
+    assert sorted(tuple(r) for r in store.current().collect()) == _expected(spark)
+    assert sorted(r.seq for r in store.quarantine().collect()) == [2, 4, 6]
+    assert sorted(r.seq for r in store.triggers().collect()) == [3, 7]
+
+
+def test_change_files_are_merged_now_and_then(spark, scratch):
+    from haulcast.streaming.entries import MERGED, store_batch
+
+    store = EntryStore(spark, os.path.join(scratch, "store"))
+    rows = [{"seq": k, "site_id": k % 3, "day": f"2026-03-{1 + k % 5:02d}", "trips": k} for k in range(2 * MERGED + 2)]
+    for k, row in enumerate(rows):
+        store_batch(store, entry_rows(spark, [row]), k).checked.unpersist()
+    assert [(first, last) for first, last, _ in store.entries.files()] == [(17, 17), (16, 16), (8, 15), (0, 7)]
+    want = sorted(tuple(r) for r in tl.upsert_entries(tl.check_submissions(entry_rows(spark, rows))).collect())
+    assert sorted(tuple(r) for r in store.current().collect()) == want
+    assert store.entries.read(last=7).count() == len({(r["site_id"], r["day"]) for r in rows[:8]})
+
+
+def test_a_batch_that_is_run_again_trains_once(spark, data_dir, scratch):
+    from haulcast import jobs
+    from haulcast.operators.models import ModelSettings
+    from haulcast.session import list_dirs
+    from haulcast.streaming.entries import store_batch
+
+    quick = ModelSettings(forest_trees=2, forest_depth=2, boosted_rounds=1, boosted_depth=1)
+    store, bundles = EntryStore(spark, os.path.join(scratch, "store")), os.path.join(scratch, "bundles")
+    step = jobs._retrain_from_store(spark, f"{data_dir}/sf0.001", bundles, settings=quick)
+    batch = entry_rows(spark, SUBMISSIONS)
+    for _ in range(2):  # as after a crash between saving the bundle and committing the batch
+        assert step(store_batch(store, batch, 0), store)
+    assert len(list_dirs(spark, bundles)) == 1
+    assert not step(store_batch(store, entry_rows(spark, SUBMISSIONS[:1]), 1), store)
+    assert step(store_batch(store, batch, 2), store)
+    assert len(list_dirs(spark, bundles)) == 2
+
+
 def _folder_of_tables(spark, scratch):
     """A folder with small made-up daily_log, entries and plans tables."""
     from tests.tables import D, log_rows, plan_rows, series
