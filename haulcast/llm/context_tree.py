@@ -7,7 +7,8 @@ context-tree weighting mixes the estimates of all depths by how well each contex
 paid off.  The model holds every context of the training texts, however many there are: contexts
 that end in the same ``SPLIT`` bytes are weighed together in one task, and only the nodes of shorter
 contexts, whose number the alphabet bounds, meet on the driver.  Texts are scored in blocks, each
-with the chances of its own distinct grams.  Grams travel between tasks packed, many to a row.  A word model (frequencies plus one half) serves as the
+with the chances of its own distinct grams.  Grams travel between tasks sorted, as
+compressed differences, many to a row.  A word model (frequencies plus one half) serves as the
 base to compare with.
 """
 
@@ -32,7 +33,7 @@ SENT_WORDS = 1 << 19
 #: Distinct keys that a task gathers before it adds them up.
 TALLY = 3_000_000
 #: Text bytes in a block, about.
-BLOCK_BYTES = 128 << 20
+BLOCK_BYTES = 16 << 20
 SPACE, END = 32, 10
 
 
@@ -88,8 +89,26 @@ def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int,
                 yield values[a], batch.slice(a, b - a)
 
 
-def _unpacked(column: pa.Array, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x, kind) for x in column.to_pylist()]
+def coded(values: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: first all lowest bytes, then all second ones and so on, compressed."""
+    planes = np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def decoded(data: bytes) -> np.ndarray:
+    """The reverse of :func:`coded`."""
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<i8").ravel()
+
+
+def coded_grams(keys: np.ndarray) -> bytes:
+    """Sorted grams by their differences."""
+    return coded(np.diff(keys, prepend=0))
+
+
+def decoded_grams(data: bytes) -> np.ndarray:
+    return np.cumsum(decoded(data))
 
 
 def packed(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -99,7 +118,7 @@ def packed(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.R
     part, keys, counts = part[order], keys[order], counts[order]
     heads = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
     spans = list(zip(heads, np.append(heads[1:], len(part)), strict=True))
-    columns = [pa.array(part[heads]), pa.array(np.full(len(heads), block)), *(pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (keys, counts))]
+    columns = [pa.array(part[heads]), pa.array(np.full(len(heads), block)), *(pa.array([code(x[a:b]) for a, b in spans], pa.binary()) for code, x in ((coded_grams, keys), (coded, counts)))]
     return pa.RecordBatch.from_arrays(columns, names=["part", "block", "grams", "counts"])
 
 
@@ -247,19 +266,19 @@ def _choices(keys: np.ndarray, n: np.ndarray) -> Iterator[tuple[list[Level], np.
         yield rise(nodes, zeros, ones, None, DEPTH - SPLIT + 1), at, one
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[tuple[int, np.ndarray]]]]:
-    """Each part's distinct grams, their counts, and the grams of each block, from batches sorted by ``part``."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[tuple[int, bytes]]]]:
+    """Each part's distinct grams, their counts, and the coded grams of each block, from batches sorted by ``part``."""
     current, tallies, asked = None, [], []
     for part, run in _runs(batches, "part"):
         if part != current and asked:
             yield *_add(tallies), asked
             tallies, asked = [], []
         current = part
-        found = list(zip(_unpacked(run.column("grams"), np.int64), _unpacked(run.column("counts"), np.int64), strict=True))
-        asked += [(block, keys) for block, (keys, _) in zip(run.column("block").to_pylist(), found, strict=True)]
-        tallies += found
-        if sum(len(k) for k, _ in tallies[1:]) > max(TALLY, len(tallies[0][0])):
-            tallies = [_add(tallies)]
+        for block, keys, counts in zip(*(run.column(c).to_pylist() for c in ("block", "grams", "counts")), strict=True):
+            asked.append((block, keys))
+            tallies.append((decoded_grams(keys), decoded(counts)))
+            if sum(len(k) for k, _ in tallies[1:]) > max(TALLY, len(tallies[0][0])):
+                tallies = [_add(tallies)]
     if asked:
         yield *_add(tallies), asked
 
@@ -294,7 +313,7 @@ def gram_logs(counts: DataFrame) -> DataFrame:
                 total += np.log10(np.where(one, chance, 1 - chance))
             total = total.astype(np.float32)
             for block, grams in asked:
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([grams.tobytes()], pa.binary()), pa.array([total[np.searchsorted(keys, grams)].tobytes()], pa.binary())], names=["block", "grams", "logs"])
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([grams], pa.binary()), pa.array([total[np.searchsorted(keys, decoded_grams(grams))].tobytes()], pa.binary())], names=["block", "grams", "logs"])
 
     return dealt.mapInArrow(logs, "block long, grams binary, logs binary")
 
@@ -303,7 +322,8 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     """Scores of every row of ``docs`` under a model of the rows where ``training`` is true.
 
     Returns ``doc_id``, ``n_tokens`` (words and an end), ``n_known`` (those seen in training),
-    ``train_tokens``, ``base_score`` and ``score``, both log10 probabilities of the text.  A null
+    ``train_tokens``, ``base_score`` and ``score``, both log10 probabilities of the text, and
+    ``bits_per_byte``, the length of its code under the model for each byte read, the end included.  A null
     text counts as empty and is just an end.  Repeated rows and null keys each keep a row; other
     columns are not read.  Without training rows every choice has an even chance.
     """
@@ -339,7 +359,8 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
                 current, parts, asked = block, [], None
             n_grams = run.column("row").null_count  # a block's grams come before its texts
             if n_grams:
-                parts += zip(*(_unpacked(run.column(c).slice(0, n_grams), kind) for c, kind in (("grams", np.int64), ("logs", np.float32))), strict=True)
+                grams, logs_of = (run.column(c).slice(0, n_grams).to_pylist() for c in ("grams", "logs"))
+                parts += [(decoded_grams(g), np.frombuffer(x, np.float32)) for g, x in zip(grams, logs_of, strict=True)]
             if n_grams == len(run):
                 continue
             if asked is None:
@@ -364,14 +385,15 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
                         pa.array(seen[firsts[1:]] - seen[firsts[:-1]] + (n_docs > 0)),
                         pa.array(sums[firsts[1:]] - sums[firsts[:-1]] + log_end - (np.diff(firsts) + 1) * log_all),
                         pa.array(scores),
+                        pa.array(-scores / np.log10(2) / np.diff(begins)),
                         pa.ListArray.from_arrays(pa.array(unknown[firsts].astype(np.int32)), pa.array(hashes[~known].view(np.int64))),
                     ],
-                    names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "others"],
+                    names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "bits_per_byte", "others"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     together = blocks.select("block", "row", "doc_id", "text").unionByName(chances, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "row")
-    scored = stored(together.mapInArrow(apply, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, others array<long>"), "context-scores")
+    scored = stored(together.mapInArrow(apply, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, bits_per_byte double, others array<long>"), "context-scores")
     frequent.destroy()
     rare = scored.select("row", F.explode("others").alias("key")).join(words.where(F.col("n") < sent_from), "key", "left")
     added = rare.groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_score"))
@@ -382,6 +404,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more_score", F.lit(0.0))).alias("base_score"),
         "score",
+        "bits_per_byte",
     )
 
 

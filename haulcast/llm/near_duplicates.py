@@ -65,6 +65,14 @@ def bands(signature: np.ndarray) -> np.ndarray:
     return keys
 
 
+def sent_signatures(signature: np.ndarray) -> np.ndarray:
+    """Signatures as bytes for comparing within band groups: one per slot, then four per band.
+
+    Slots that agree still do, so no link is ruled out that the whole signature allows.
+    """
+    return np.concatenate([signature.astype(np.uint8), bands(signature).astype("<u4").view(np.uint8)], axis=1)
+
+
 def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The shingle sets of all texts end to end, and where each begins."""
     hashes, firsts = texts.words(column)
@@ -89,7 +97,7 @@ def _full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in texts.slices(batches):
         hashes, firsts = _sets(batch.column("text"))
         signature = signatures(hashes, firsts)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(hashes, firsts), texts.binaries(signature.view(np.uint8).ravel(), 4 * SLOTS * np.arange(len(batch) + 1))], names=["doc_id", "shingles", "signature"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(hashes, firsts), texts.binaries(sent_signatures(signature).ravel(), (SLOTS + 4 * BANDS) * np.arange(len(batch) + 1))], names=["doc_id", "shingles", "signature"])
 
 
 def only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -120,8 +128,9 @@ def _candidates(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     """
     component, band, block = (rows.column(c).to_numpy() for c in ("component", "band", "own_block"))
     data, _ = texts.utf8(pa.concat_arrays(rows.column("signature").chunks))
-    signature = data.view(np.uint32).reshape(len(rows), SLOTS)
-    keys, within = bands(signature), rows.column("i")[0].as_py() == rows.column("j")[0].as_py()
+    signature = data.reshape(len(rows), SLOTS + 4 * BANDS)
+    signature, keys = signature[:, :SLOTS], np.ascontiguousarray(signature[:, SLOTS:]).view("<u4")
+    within = rows.column("i")[0].as_py() == rows.column("j")[0].as_py()
     for k in range(len(rows) - 1):
         other = np.flatnonzero((component[k + 1 :] != component[k]) & ((block[k + 1 :] != block[k]) | within)) + k + 1
         other = other[(signature[other] == signature[k]).mean(axis=1) >= LEAST_AGREEING]

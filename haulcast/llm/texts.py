@@ -7,6 +7,7 @@ different words meet with a chance of about one in 10^19.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,9 @@ SLICE_BYTES = 256 << 10
 #: Rows and bytes of one Arrow batch sent to a Python worker.
 BATCH_ROWS, BATCH_BYTES = 2000, 8 << 20
 
+#: Powers kept for hashing, of a slice of many texts; a longer text has its own.
+KEPT_POWERS = 2 * SLICE_BYTES
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -40,6 +44,13 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed memory back, so that a worker waiting for its next task holds little."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds at most ``limit`` text bytes, or one row."""
     for batch in batches:
@@ -51,6 +62,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             end = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, end - start)
             start = end
+    release_memory()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,12 +92,15 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1, modulo 2^64."""
-    if len(_powers[base]) < n:
-        steps = np.full(n, base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
+    """``base`` to the powers 0 to n - 1, modulo 2^64; those that most slices need are kept."""
+    if len(_powers[base]) >= n:
+        return _powers[base][:n]
+    steps = np.full(max(n, min(2 * n, KEPT_POWERS)), base, np.uint64)
+    steps[0] = 1
+    powers = np.multiply.accumulate(steps)
+    if len(powers) <= KEPT_POWERS:
+        _powers[base] = powers
+    return powers[:n]
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from haulcast.llm import texts
 #: Distinct pieces whose encoding a task remembers before it starts anew.
 REMEMBERED = 1_000_000
 #: Bytes of pieces given to the tokenizer at once.
-ENCODE_BYTES = 1 << 20
+ENCODE_BYTES = 1 << 16
 
 
 def load(path: str) -> Callable[[list[str]], list]:
@@ -143,7 +143,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, key: str = "
     """``key``, UTF-8 bytes, tokens, and whether these exceed ``limit``, for every row of ``docs``.
 
     A null text counts as empty: no bytes, no tokens.  Repeated rows and null keys each keep a
-    row; other columns are not read.  ``tokenizer`` is a file that every executor can open.
+    row, an empty table gives an empty one, and other columns are not read.  ``tokenizer`` is a file that every executor can open.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

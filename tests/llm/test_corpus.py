@@ -170,6 +170,48 @@ def test_language_scores_match_counts_and_sum_to_one(docs):
         assert sum((10.0 ** np.frombuffer(r.logs, np.float32)).sum() for r in found if r.block == 0) == pytest.approx(1)
 
 
+def weighted(history, context):
+    """Chance of a one by context-tree weighting: the mix over all depths, straight from its definition."""
+
+    def log_kt(bits):
+        a, b = bits.count(0), bits.count(1)
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    def node(path, rows):
+        own = log_kt([bit for _, bit in rows])
+        if len(path) == context_tree.DEPTH:
+            return own
+        inner = sum(node((*path, c), [r for r in rows if r[0][len(path)] == c]) for c in sorted({r[0][len(path)] for r in rows}))
+        return np.logaddexp(own, inner) - math.log(2)
+
+    return math.exp(node((), [*history, (context, 1)]) - node((), history))
+
+
+def test_language_scores_equal_the_definition(spark):
+    texts.prepare(spark)
+    rows = [(1, "abra cadabra"), (2, "abra cab"), (3, "bad cab"), (4, "")]  # made-up texts; 3 is held out
+    got = {r.doc_id: r for r in context_tree.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") != 3).collect()}
+
+    def steps(text):
+        data = b"".join(w + b" " for w in text.encode().split()) + b"\n"
+        for k, byte in enumerate(data):
+            yield byte, tuple(reversed((b"\n" * context_tree.DEPTH + data[:k])[-context_tree.DEPTH :]))
+
+    seen = {}
+    for key, text in rows:
+        for byte, context in steps(text) if key != 3 else ():
+            for bit in range(8):
+                seen.setdefault((bit, byte >> 8 - bit), []).append((context, byte >> 7 - bit & 1))
+    for key, text in rows:
+        total = 0.0
+        for byte, context in steps(text):
+            for bit in range(8):
+                one = weighted(seen.get((bit, byte >> 8 - bit), []), context)
+                total += math.log10(one if byte >> 7 - bit & 1 else 1 - one)
+        assert got[key].score == pytest.approx(total, abs=1e-3)
+        assert got[key].bits_per_byte == pytest.approx(-total / math.log10(2) / (len(b"".join(w + b" " for w in text.encode().split())) + 1), abs=1e-3)
+
+
 def test_language_scores_keep_rare_contexts_of_large_corpora(spark):
     texts.prepare(spark)
     letters = np.random.default_rng(3).integers(97, 123, (2, 500_000), dtype=np.uint8)
