@@ -330,7 +330,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     spark = docs.sparkSession
 
     def stored(table: DataFrame, name: str, *by: str) -> DataFrame:
-        table.write.partitionBy(*by).parquet(path := work_dir(spark, name))
+        table.write.partitionBy(*by).option("compression", "zstd").parquet(path := work_dir(spark, name))
         return spark.read.schema(table.schema).parquet(path)
 
     blocks = stored(in_blocks(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))), "context-texts")

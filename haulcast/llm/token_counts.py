@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from haulcast.llm import texts
 
 #: Distinct pieces whose encoding a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Bytes of pieces given to the tokenizer at once.
 ENCODE_BYTES = 1 << 16
 
