@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -238,6 +239,43 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text.extract("", main_text.Weights()) == "" and main_text.extract("<p class='x", main_text.Weights()) == ""
 
 
+def test_main_text_keeps_passages_whose_names_only_resemble_boilerplate():
+    page = (
+        '<article><p class="share-price">Up 3</p><section id="related-work"><h2 id="comments">Comments</h2>Prior</section>'
+        '<p>if <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then</p><div class="comment-list">First!</div></article>'
+    )
+    assert main_text.extract(page, main_text.Weights()) == "Up 3\n\nComments\n\nPrior\n\nif x=2 then"
+
+
+def test_main_text_without_an_article_element_is_the_best_stretch(monkeypatch):
+    links = "<div><div><a href=1>Home</a></div><div><a href=2>World news today</a></div></div>"
+    page = f"<body>{links}<h1>Title</h1><p>{'Some words. ' * 20}</p><ul><li>An item</li></ul><p>End.</p>{links}<div>Copyright</div></body>"
+    expected = f"Title\n\n{'Some words. ' * 20}".strip() + "\n\nAn item\n\nEnd."
+    assert main_text.extract(page, main_text.Weights()) == expected
+    monkeypatch.setattr(main_text, "best_stretch", lambda runs, weights: (0, len(runs) - 1))
+    assert main_text.extract(page, main_text.Weights()) != expected
+
+
+def test_main_text_of_deeply_nested_pages_takes_linear_time():
+    start = time.process_time()
+    for end in ("</div>", "</span>"):
+        assert main_text.extract("<div>" * 50_000 + "deep" + end * 50_000, main_text.Weights()) == "deep"
+    assert time.process_time() - start < 20
+
+
+def test_main_text_learns_from_marked_pages(spark):
+    texts.prepare(spark)
+    marked = [(k, None, f'<body><div class="ticker">Prices {k} now</div><article><p class="lead">{"Long text. " * 9}{k}</p></article></body>', 1.0) for k in range(1, 31)]
+    odd = [(40, "u", None, None), (41, "u", "", 1.0), (41, "u", "", 1.0), (None, "u", "<p>No id</p>", 1.0)]
+    plain = [(50, "u", '<body><div class="ticker">Prices now</div><p>Short.</p><div class="ticker">More prices</div></body>', 1.0)]
+    pages = spark.createDataFrame(marked + odd + plain, "page_id long, url string, html string, text double")
+    weights = main_text.learn_weights(pages)
+    assert weights.kinds[".ticker"] < 0 < weights.kinds[".lead"] and weights.tag < 0
+    got = sorted(((r.page_id or -1, r.text, r.n_chars) for r in main_text.main_text(pages).collect()))
+    assert got[0] == (-1, "No id", 5) and got[-1] == (50, "Short.", 6) and got[-4:-1] == [(40, "", 0), (41, "", 0), (41, "", 0)]
+    assert len(got) == 35 and main_text.main_text(pages.limit(0)).isEmpty()
+
+
 def test_mixing_repeats_by_the_rate(spark):
     docs = spark.range(4000).selectExpr("id AS doc_id", "concat('text ', 1000 + id % 1000) AS text", "if(id % 4 = 0, 'small', 'large') AS source")
     mixed = source_mixing.mix(docs, {"small": 1.0, "large": 1.0})
