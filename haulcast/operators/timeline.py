@@ -97,18 +97,16 @@ def _with_form_defaults(entries: DataFrame) -> DataFrame:
     return entries.withColumns(filled)
 
 
-def check_submissions(entries: DataFrame) -> DataFrame:
-    """Every submission row, copies included, with form defaults filled and its limit violations.
-
-    ``violations`` lists 'day' for day text that is not a date, then each value
-    below 0, relay share above 100 or hour above 24, in form order.  ``day``
-    becomes the operating date.
-    """
+def _dated(entries: DataFrame) -> DataFrame:
+    """Submissions with ``day`` as the operating date, and whether its text was no date."""
     text = F.col("day")
-    marked = entries.withColumns(
+    return entries.withColumns(
         {"_bad_day": text.isNotNull() & day_from_text(text).isNull(), "day": effective_day(text, F.col("submitted_at"))}
     )
-    filled = _with_form_defaults(marked)
+
+
+def _checked(dated: DataFrame) -> DataFrame:
+    filled = _with_form_defaults(dated)
     checks = [F.when(F.col("_bad_day"), F.lit("day"))]
     for c in ENTRY_VALUE_COLUMNS:
         broken = F.col(c) < 0
@@ -124,10 +122,24 @@ def check_submissions(entries: DataFrame) -> DataFrame:
     )
 
 
+def check_submissions(entries: DataFrame) -> DataFrame:
+    """Every submission row, copies included, with form defaults filled and its limit violations.
+
+    ``violations`` lists 'day' for day text that is not a date, then each value
+    below 0, relay share above 100 or hour above 24, in form order.  ``day``
+    becomes the operating date.
+    """
+    return _checked(_dated(entries))
+
+
 def validate_entries(entries: DataFrame) -> DataFrame:
-    """One row per distinct submission (a redelivered seq counts once), checked against the form's limits."""
-    cols = ["seq", "site_id", "submitted_at", "day"] + ENTRY_VALUE_COLUMNS + ["violations", "valid"]
-    return check_submissions(entries.dropDuplicates(["seq"])).select(*cols)
+    """One row per distinct submission (a redelivered seq counts once), checked against the form's limits.
+
+    Copies go after days are parsed and before values are checked: all columns
+    then have a fixed width, so Spark removes copies by hashing, without a sort.
+    """
+    given = ["seq", "site_id", "submitted_at", "day"] + ENTRY_VALUE_COLUMNS
+    return _checked(_dated(entries.select(*given)).dropDuplicates(["seq"])).select(*given, "violations", "valid")
 
 
 def quarantined(checked: DataFrame) -> DataFrame:

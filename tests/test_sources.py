@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulcast.sources.entry_files import read_entries_snapshot, read_entry_files, write_entries
+from haulcast.sources.site_files import import_site_files
 from haulcast.sources.tables import MissingColumnError, conform_schema, read_daily_log
 from haulcast.sources.workbooks import WorkbookError, parse_workbook, read_workbooks
 from haulcast.schema import DAILY_LOG_SCHEMA
@@ -37,7 +38,7 @@ def _xlsx(rows, date1904=False, shared=True, header=HEADER, time_hour=False) ->
         style = ' s="2"' if time_hour and ref[0] == "H" else ""
         return f'<c r="{ref}"{style}><v>{v}</v></c>'
 
-    cols = "ABCDEFGHI"
+    cols = "ABCDEFGHIJ"
     body = ['<row r="1">' + "".join(cell(f"{cols[j]}1", h) for j, h in enumerate(header)) + "</row>"]
     for i, r in enumerate(rows, start=2):
         body.append(f'<row r="{i}">' + "".join(cell(f"{cols[j]}{i}", v) for j, v in enumerate(r)) + "</row>")
@@ -104,6 +105,33 @@ def test_files_under_their_own_headers(spark, scratch):
         parse_workbook(_xlsx([row]), "3.xlsx", {"Relay %": "relay_pct"})
 
 
+def test_site_files_become_one_timeline(spark, scratch):
+    headers = {"Date": "day", "Fruit (kg)": "production_kg", "Trips/Day": "trips", "Relay %": "relay_pct"}
+    own = ["Remarks", *({v: k for k, v in headers.items()}.get(c, c) for c in HEADER)]
+    days = [dt.date(2026, 3, d) for d in (5, 6, 7)]
+    logged = [[days[0], 1200.5, None, 120, 10, 40.0, 0.0, 1.5, 120.0], [days[1], 0.0, 0.0, 0, 0, None, None, None, None]]
+    with open(os.path.join(scratch, "3.xlsx"), "wb") as fh:
+        fh.write(_xlsx([["x", *row] for row in [*logged, logged[0]]], header=own))
+    entries = [
+        {"for day": "2026-03-05", "trips/day": 7},
+        {"for day": "2026-03-06", "trips/day": 8, "by": "x"},
+        {"for day": "2026-03-06", "trips/day": 9},
+        {"for day": "2026-03-07", "trips/day": -1},
+        {"for day": None, "trips/day": 5},
+        {"for day": "soon"},
+    ]
+    for site, items in ((3, entries), (4, entries[:1]), (5, [])):
+        with open(os.path.join(scratch, f"{site}.json"), "w") as fh:
+            json.dump(items, fh)
+    fields = {"for day": "day", "trips/day": "trips"}
+    got = import_site_files(spark, scratch, headers, fields).select("site_id", "day", "trips", "production_kg", "weigh_hour_adj", "source").collect()
+    assert sorted(map(tuple, got)) == [
+        (3, days[0], 10, 1200.5, 25.5, "log"),
+        (3, days[1], 9, 0.0, 13.5, "entry"),
+        (4, days[0], 7, 0.0, 13.5, "entry"),
+    ]
+
+
 def test_read_workbooks_folder(spark, scratch):
     for site, shared in ((3, True), (4, False)):
         with open(os.path.join(scratch, f"{site}.xlsx"), "wb") as fh:
