@@ -111,6 +111,11 @@ def decoded_grams(data: bytes) -> np.ndarray:
     return np.cumsum(decoded(data))
 
 
+def decoded_logs(data: bytes) -> np.ndarray:
+    """Single-precision numbers whose bits were coded as whole numbers."""
+    return decoded(data).astype(np.int32).view(np.float32)
+
+
 def packed(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
     """A block's grams and counts, a row for each of ``parts`` that has any; a subtree is in one part."""
     part = (texts.mix((keys >> 8 * (DEPTH - SPLIT) & (1 << 8 * SPLIT) - 1).astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
@@ -292,7 +297,7 @@ def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def gram_logs(counts: DataFrame) -> DataFrame:
-    """For each block its ``grams`` and ``logs``, the log10 probability of each one's byte after the bytes before it.
+    """For each block its ``grams`` and ``logs``, the log10 probability of each one's byte after the bytes before it, as coded bits.
 
     ``counts`` has the grams to score and their counts in training, as :func:`packed` gives them.
     """
@@ -313,7 +318,7 @@ def gram_logs(counts: DataFrame) -> DataFrame:
                 total += np.log10(np.where(one, chance, 1 - chance))
             total = total.astype(np.float32)
             for block, grams in asked:
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([grams], pa.binary()), pa.array([total[np.searchsorted(keys, decoded_grams(grams))].tobytes()], pa.binary())], names=["block", "grams", "logs"])
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([grams], pa.binary()), pa.array([coded(total[np.searchsorted(keys, decoded_grams(grams))].view(np.int32))], pa.binary())], names=["block", "grams", "logs"])
 
     return dealt.mapInArrow(logs, "block long, grams binary, logs binary")
 
@@ -360,7 +365,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
             n_grams = run.column("row").null_count  # a block's grams come before its texts
             if n_grams:
                 grams, logs_of = (run.column(c).slice(0, n_grams).to_pylist() for c in ("grams", "logs"))
-                parts += [(decoded_grams(g), np.frombuffer(x, np.float32)) for g, x in zip(grams, logs_of, strict=True)]
+                parts += [(decoded_grams(g), decoded_logs(x)) for g, x in zip(grams, logs_of, strict=True)]
             if n_grams == len(run):
                 continue
             if asked is None:

@@ -168,7 +168,7 @@ def test_language_scores_match_counts_and_sum_to_one(docs):
         keys = np.arange(256) << 8 * context_tree.DEPTH | before
         asked = [context_tree.packed(0, keys, seen * (before == 0), 4), context_tree.packed(1, keys ^ before, seen, 4)]
         found = context_tree.gram_logs(docs.sparkSession.createDataFrame(pa.Table.from_batches(asked))).collect()
-        assert sum((10.0 ** np.frombuffer(r.logs, np.float32)).sum() for r in found if r.block == 0) == pytest.approx(1)
+        assert sum((10.0 ** context_tree.decoded_logs(r.logs)).sum() for r in found if r.block == 0) == pytest.approx(1)
 
 
 def weighted(history, context):
