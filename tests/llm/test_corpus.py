@@ -110,11 +110,53 @@ def test_vectors_link_by_cosine(spark):
     assert got == {1: (3, 1), 2: (3, 1), 3: (3, 1), 8: (3, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (0, 7), 9: (0, 9), 10: (0, 10)}
 
 
-def test_vector_passes_find_pairs_in_tables_of_any_size():
-    same_side = 1 - math.acos(0.9) / math.pi
-    for rows in (1, 10**5, 10**7, 10**9):
-        together = same_side ** max(0, math.log2(rows / vector_neighbours.WINDOW))
-        assert (1 - together) ** vector_neighbours.passes_for(rows) <= 1e-4
+def crowded_vectors(rows, pairs):
+    """Made-up vectors at a cosine of about 0.8 to each other, the last ``pairs`` of them at 0.91 to the first ones."""
+    rng = np.random.default_rng(5)
+    own, other = rng.normal(size=(rows, 63)), rng.normal(size=(pairs, 63))
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    other -= (other * own[:pairs]).sum(axis=1, keepdims=True) * own[:pairs]
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    own = np.vstack([own, 0.55 * own[:pairs] + math.sqrt(1 - 0.55**2) * other])
+    return np.hstack([np.full((len(own), 1), math.sqrt(0.8)), math.sqrt(0.2) * own])
+
+
+def test_vector_links_equal_brute_force_in_crowded_tables(spark):
+    texts.prepare(spark)
+    rng = np.random.default_rng(6)
+    near = rng.normal(size=64) + 0.05 * rng.normal(size=(300, 64))
+    vectors = np.vstack([crowded_vectors(1500, 60), near, rng.normal(size=(400, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    first = np.arange(len(unit))
+    for _ in first:
+        if (first == (least := np.where(linked, first, len(unit)).min(axis=1))).all():
+            break
+        first = least
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = sorted(vector_neighbours.link_vectors(table).collect())
+    assert [(r.n_links, r.component_id) for r in got] == list(zip(linked.sum(axis=1) - 1, first, strict=True))
+    assert vector_neighbours.link_vectors(table.limit(0)).count() == 0
+
+
+def test_vector_passes_measure_what_they_find():
+    rows, pairs = 5000, 400
+    vectors = crowded_vectors(rows, pairs)
+    batch = pa.RecordBatch.from_pydict({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    keys = np.stack(next(vector_neighbours._keys(iter([batch]), 0)).column("keys").to_numpy(zero_copy_only=False))
+    met, expected = 0, 0.0
+    for number in range(8):
+        order = np.argsort(keys[:, number])
+        kinds = {"width": np.full(len(order), 64, np.int32), "pass": np.full(len(order), number, np.int32), "key": keys[order, number]}
+        ordered = pa.RecordBatch.from_pydict({"vec_id": order, "embedding": list(vectors[order]), **kinds})
+        measured = []
+        links = list(vector_neighbours._neighbours(iter([ordered.slice(0, 1700), ordered.slice(1700)]), 0, measured))
+        found = {tuple(sorted(link)) for part in links for link in zip(part.column("a").to_pylist(), part.column("b").to_pylist(), strict=True)}
+        met += sum((k, rows + k) in found for k in range(pairs)) / pairs
+        sure = np.concatenate([m.column("sure").to_numpy() for m in measured])
+        assert len(sure) == len(vectors) - 2 * vector_neighbours.WINDOW
+        expected += np.mean(1 - np.exp(-sure))
+    assert 0.1 < expected / 8 <= met / 8 + 0.03
 
 
 def phrases(text):
