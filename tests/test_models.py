@@ -133,6 +133,25 @@ def test_tree_models_do_not_depend_on_how_rows_arrive(spark):
         assert len(sums) == 1, name
 
 
+def test_models_trained_together_equal_those_trained_alone_and_share_jobs(spark):
+    settings = ml.ModelSettings(forest_trees=3, forest_depth=3, boosted_rounds=3, boosted_depth=3)
+    rows = ml.with_day_index(_rows(spark, n=120))[0].checkpoint()
+    context = spark.sparkContext
+
+    def jobs_of(name, table, limits):
+        group = f"{name}-{limits}"
+        context.setJobGroup(group, group)
+        models = ml.fit_until(name, table, limits, settings)
+        return models, len(context.statusTracker().getJobIdsForGroup(group))
+
+    for name in ("forest", "boosted"):
+        together, shared = jobs_of(name, rows, [20, 40, None])
+        early, alone = jobs_of(name, rows.filter("day_index < 20"), [None])
+        assert shared == alone
+        a, b = ([r.prediction for r in ml.predict(m[0], rows).orderBy("site_id", "day").collect()] for m in (together, early))
+        assert a == b and len(set(a)) > 1
+
+
 def test_ridge_cross_validation_matches_numpy(spark):
     rows = _rows(spark, n=84, sites=3)
     got = {(m, i): r for m, i, r in ml.cross_validate(rows, models=["ridge"])}
