@@ -184,3 +184,22 @@ def test_json_log_without_a_required_column_is_refused(spark, scratch):
         f.write(json.dumps({"site_id": 1, "day": "2026-01-01", "production_kg": 1.5}))
     with pytest.raises(MissingColumnError, match="backlog_kg"):
         read_daily_log(spark, f"{scratch}/log.json", "json")
+
+
+def test_large_entry_files_are_read_in_parts(spark, scratch):
+    """Made-up entries: array positions hold across parts of a file, and braces inside texts do not cut an object."""
+    plain = [{"day": f"day {i}", "rain_mm": None, "trips": i} for i in range(3000)]
+    odd = [{"day": "a } b", "trips": 1}, {"day": 'quote " and {', "trips": 2}, {"day": "c", "more": {"x": 1}, "trips": 3}]
+    for site, items in ((1, plain), (2, odd)):
+        with open(os.path.join(scratch, f"{site}.json"), "w") as f:
+            json.dump(items, f)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        table = read_entry_files(spark, scratch)
+        tasks = table.where("site_id = 1").select(F.spark_partition_id()).distinct().count()
+        found = {(r.site_id, r.pos): (r.day, r.trips) for r in table.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == {(site, i): (x["day"], x["trips"]) for site, items in ((1, plain), (2, odd)) for i, x in enumerate(items)}
+    assert tasks > 1
