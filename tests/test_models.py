@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulcast.operators import models as ml
+from haulcast.operators import trees
 from haulcast.operators.forecaster import BundleModeError, forecast, retrain
 from haulcast.schema import FEATURES
 from haulcast.sources.bundle import load_bundle
@@ -195,3 +196,24 @@ def test_training_partitions_follow_the_rows(spark):
     rows = spark.range(100).selectExpr(*(f"id AS {k}" for k in ml.KEYS), "id AS day", "id AS x")
     counts = [ml.prepared(rows.limit(n), ml.ModelSettings(partition_rows=10, features=["x"])).rdd.getNumPartitions() for n in (30, 100)]
     assert counts == [4, 10]
+
+
+def test_smaller_sides_tell_the_sums_of_both():
+    rng = np.random.default_rng(5)
+    codes, rest = rng.integers(0, trees.BINS, (3, 2000)).astype(np.uint8), rng.integers(-99, 99, 2000).astype(float)
+    levels, above = [], trees.level_sums(codes, np.zeros(2000, np.uint8), rest, 1.0, 1)
+    for level in range(1, 7):
+        feature, bound, _ = trees.best_splits(above)
+        summed = trees.smaller_sides(above, feature, bound)
+        levels.append((feature, bound))
+        node = trees.descend(codes, levels)
+        for row in range(0, 2000, 97):
+            at = 0
+            for f, b in levels:
+                at = 2 * at + int(codes[f[at], row] > b[at])
+            assert node[row] == at
+        rows = np.flatnonzero(summed[node])
+        assert 2 * len(rows) <= 2000
+        smaller = trees.level_sums(codes[:, rows], node[rows] >> 1, rest[rows], 1.0, 1 << level - 1)
+        above = trees.both_sides(above, smaller, summed)
+        assert (above == trees.level_sums(codes, node, rest, 1.0, 1 << level)).all()
