@@ -217,3 +217,23 @@ def test_smaller_sides_tell_the_sums_of_both():
         smaller = trees.level_sums(codes[:, rows], node[rows] >> 1, rest[rows], 1.0, 1 << level - 1)
         above = trees.both_sides(above, smaller, summed)
         assert (above == trees.level_sums(codes, node, rest, 1.0, 1 << level)).all()
+
+
+def test_trees_of_a_forest_add_up_only_smaller_sides_of_their_samples():
+    rng = np.random.default_rng(6)
+    codes, rest = rng.integers(0, trees.BINS, (5, 9000)).astype(np.uint8), rng.integers(-99, 99, 9000).astype(float)
+    block, weight = trees.Block(0, codes, rest, np.arange(9000)), trees.bootstrap_weights(np.arange(9000) * 77, 3, 42)
+    levels, above = [], trees.tree_sums(block, [], None, weight)
+    for level in range(1, 7):
+        feature, bound, _ = trees.best_splits(above)
+        summed = trees.smaller_sides(above, feature, bound)
+        levels.append((feature, bound))
+        smaller = trees.tree_sums(block, levels, summed, weight)
+        assert 2 * smaller[0, 0].sum() <= weight.sum()
+        count, rests = trees.compact(smaller)
+        assert count.itemsize <= 2 and rests.itemsize <= 4 and (np.stack([count, rests]) == smaller).all()
+        above = trees.both_sides(above, smaller, summed)
+        node = trees.descend(codes, levels)
+        for k, code in enumerate(codes):
+            cell = node.astype(int) * trees.BINS + code
+            assert (above[:, k].reshape(2, -1) == [np.bincount(cell, w, trees.BINS << level) for w in (weight, weight * rest)]).all()
