@@ -2,15 +2,20 @@
 
 import datetime as dt
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import haulcast
 from haulcast.operators import models as ml
 from haulcast.operators import trees
 from haulcast.operators.forecaster import BundleModeError, forecast, retrain
 from haulcast.schema import FEATURES
+from haulcast.session import ship_package
 from haulcast.sources.bundle import load_bundle
 
 
@@ -237,3 +242,16 @@ def test_trees_of_a_forest_add_up_only_smaller_sides_of_their_samples():
         for k, code in enumerate(codes):
             cell = node.astype(int) * trees.BINS + code
             assert (above[:, k].reshape(2, -1) == [np.bincount(cell, w, trees.BINS << level) for w in (weight, weight * rest)]).all()
+
+
+def test_models_that_train_side_by_side_ship_the_package_once():
+    shipped = []
+
+    def add(archive):
+        time.sleep(0.2)
+        shipped.append(archive)
+
+    context = SimpleNamespace(applicationId="side-by-side", addPyFile=add)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda _: ship_package(SimpleNamespace(sparkContext=context), haulcast), range(4)))
+    assert len(shipped) == 1
